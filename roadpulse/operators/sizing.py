@@ -1,0 +1,19 @@
+"""Join-side sizing: broadcast a table only after measuring it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roadpulse.session import materialize
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Materialize ``df`` to the shared checkpoint folder and broadcast it if it has at most ``max_rows`` rows.
+
+    The count runs on the written copy, so the table is computed once. Above
+    the limit the table is returned as is and the join falls back to a shuffle
+    on its keys, with adaptive execution splitting skewed partitions.
+    """
+    written = materialize(df)
+    return F.broadcast(written) if written.count() <= max_rows else written
