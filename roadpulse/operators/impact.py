@@ -216,11 +216,11 @@ def square_cell_impact(raw_readings: DataFrame, raw_reports: DataFrame, settings
     inc_sq = placed(incidents, "latitude", "longitude")
 
     def keyed(df: DataFrame, factor: int) -> DataFrame:
-        return df.withColumns({"_R": coarsen("_r", factor), "_C": coarsen("_c", factor)})
+        return df.withColumns({"_wide_r": coarsen("_r", factor), "_wide_c": coarsen("_c", factor)})
 
     wide = keyed(inc_sq, widest).join(
-        keyed(link_sq, widest).select("link_id", F.col("_r").alias("_lr"), F.col("_c").alias("_lc"), "_R", "_C"),
-        ["_R", "_C"],
+        keyed(link_sq, widest).select("link_id", F.col("_r").alias("_lr"), F.col("_c").alias("_lc"), "_wide_r", "_wide_c"),
+        ["_wide_r", "_wide_c"],
     )
     finest = F.lit(levels[-1][0])
     for size, factor in reversed(levels[:-1]):

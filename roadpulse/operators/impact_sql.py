@@ -226,3 +226,54 @@ SELECT o.owner, count(*) AS link_rows, avg(l.speed_15min_before) AS mean_15min_b
 FROM per_link l JOIN owners o USING (link_id)
 GROUP BY o.owner
 """
+
+
+def _floor_index(value: str, origin: str, step: str) -> str:
+    return f"CAST(floor(CAST(CAST({value} AS FLOAT) - CAST({origin} AS FLOAT) AS DOUBLE) / {step}) AS BIGINT)"
+
+
+IMPACT_SQUARE_CELLS = f"""
+WITH {IMPACT_CTES},
+sq_links AS (
+    SELECT DISTINCT link_id, {_floor_index('lat', 'bounds.lat_min', _LAT_STEP)} AS r,
+           {_floor_index('lon', 'bounds.lon_min', _LON_STEP)} AS c
+    FROM vertices, bounds WHERE lat IS NOT NULL AND lon IS NOT NULL
+),
+sq_incidents AS (
+    SELECT DISTINCT {_KEY}, {_floor_index('latitude', 'bounds.lat_min', _LAT_STEP)} AS r,
+           {_floor_index('longitude', 'bounds.lon_min', _LON_STEP)} AS c
+    FROM incidents, bounds
+),
+near AS (
+    SELECT i.crash_timestamp, i.latitude, i.longitude, l.link_id,
+           min(CASE WHEN i.r = l.r AND i.c = l.c THEN 500
+                    WHEN floor(i.r / 2) = floor(l.r / 2) AND floor(i.c / 2) = floor(l.c / 2) THEN 1000
+                    ELSE 2000 END) AS near_from
+    FROM sq_incidents i JOIN sq_links l ON floor(i.r / 4) = floor(l.r / 4) AND floor(i.c / 4) = floor(l.c / 4)
+    GROUP BY 1, 2, 3, 4
+),
+sq_matches AS (
+    SELECT n.*, (epoch(r.reading_time) - epoch(n.crash_timestamp)) / 60.0 AS minutes_offset, r.speed
+    FROM near n JOIN in_period r ON r.link_id = n.link_id
+     AND r.reading_time BETWEEN n.crash_timestamp - INTERVAL 15 MINUTE AND n.crash_timestamp + INTERVAL 60 MINUTE
+),
+sq_per_link AS (
+    SELECT {_KEY}, link_id, near_from,
+           avg(CASE WHEN minutes_offset BETWEEN -15 AND 0 THEN speed END) AS speed_15min_before,
+           avg(CASE WHEN minutes_offset BETWEEN 0 AND 5 THEN speed END) AS speed_5min_after,
+           avg(CASE WHEN minutes_offset BETWEEN 0 AND 15 THEN speed END) AS speed_15min_after,
+           avg(CASE WHEN minutes_offset BETWEEN 0 AND 60 THEN speed END) AS speed_1hr_after
+    FROM sq_matches GROUP BY 1, 2, 3, 4, 5
+),
+levels AS (
+    SELECT {_KEY}, {_SPEEDS}, 500 AS region_size FROM sq_per_link WHERE near_from = 500
+    UNION ALL
+    SELECT {_KEY}, avg(speed_15min_before), avg(speed_5min_after), avg(speed_15min_after), avg(speed_1hr_after), 1000
+    FROM sq_per_link WHERE near_from <= 1000 GROUP BY 1, 2, 3
+    UNION ALL
+    SELECT {_KEY}, avg(speed_15min_before), avg(speed_5min_after), avg(speed_15min_after), avg(speed_1hr_after), 2000
+    FROM sq_per_link GROUP BY 1, 2, 3
+)
+SELECT {_KEY}, {_SPEEDS}, CAST(region_size AS INTEGER) AS region_size, CAST(year(crash_timestamp) AS INTEGER) AS year
+FROM levels
+"""
