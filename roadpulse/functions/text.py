@@ -65,16 +65,21 @@ def parse_reading_time(c: Column | str) -> Column:
     and any other text give NULL. The feed names no time zone; the wall-clock
     time is kept as it is in the session time zone, which jobs run as UTC so
     that minute arithmetic never crosses a daylight-saving change.
+
+    One pattern match checks the shape; the fields then sit at fixed
+    positions, so they are cut out with substrings instead of further regular
+    expressions. This parser runs on every reading of every job.
     """
     s = _col(c)
-    p = READING_TIME_PATTERN
-    hour12 = _part(s, p, 4)
-    is_pm = F.regexp_extract(s, p, 7) == "PM"
+
+    def field(pos: int, length: int) -> Column:
+        return F.substring(s, pos, length).try_cast("int")
+
+    hour12 = field(12, 2)
+    is_pm = F.substring(s, 21, 2) == "PM"
     hour = (hour12 % 12) + F.when(is_pm, 12).otherwise(0)
-    ts = F.try_make_timestamp(
-        _part(s, p, 3), _part(s, p, 1), _part(s, p, 2), hour, _part(s, p, 5), _part(s, p, 6)
-    )
-    return F.when(s.rlike(p) & hour12.between(1, 12), ts)
+    ts = F.try_make_timestamp(field(7, 4), field(1, 2), field(4, 2), hour, field(15, 2), field(18, 2))
+    return F.when(s.rlike(READING_TIME_PATTERN) & hour12.between(1, 12), ts)
 
 
 def parse_crash_timestamp(date: Column | str, time: Column | str) -> Column:

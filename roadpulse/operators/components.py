@@ -57,7 +57,7 @@ def link_corridors(link_cells: DataFrame) -> DataFrame:
     not depend on row order.
     """
     nodes = link_cells.select(F.col("link_id").alias("node")).distinct()
-    edges = star_edges(link_cells, "link_id", "cell_id_500")
+    edges = materialize(star_edges(link_cells, "link_id", "cell_id_500"))
     labels = connected_components(nodes, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("corridor_links"))
     out = labels.join(sizes, "label")

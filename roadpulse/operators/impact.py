@@ -29,6 +29,7 @@ from roadpulse.functions.text import epoch_seconds, minutes_between
 from roadpulse.operators.incidents import INCIDENT_KEY, reports_in_period
 from roadpulse.operators.readings import readings_in_period
 from roadpulse.operators.sizing import broadcast_if_small
+from roadpulse.session import materialize
 from roadpulse.operators.spatial import (
     LinkGrid,
     grid_origin,
@@ -162,12 +163,18 @@ def impact_levels(
 def stack_levels(levels: ImpactLevels, settings: ImpactSettings = ImpactSettings()) -> DataFrame:
     """The three levels in one long table tagged by ``region_size`` and crash ``year``.
 
-    Level-500 rows omit the link, so equal rows may repeat.
+    The per-link level feeds all three branches of the union; it is written to
+    the shared checkpoint folder once and both roll-ups are computed from that
+    copy, so the window join runs once instead of three times. Level-500 rows
+    omit the link, so equal rows may repeat.
     """
     names = settings.speed_columns
+    per_link = materialize(levels.per_link)
+    level_1km = rollup(per_link.withColumn("cell_id_1000", parent_cell("cell_id_500")), "cell_id_1000", settings)
+    level_2km = rollup(level_1km.withColumn("cell_id_2000", parent_cell("cell_id_1000")), "cell_id_2000", settings)
     tagged = [
         df.select(*INCIDENT_KEY, *names, F.lit(size).alias("region_size"))
-        for df, size in ((levels.per_link, 500), (levels.rollup_1km, 1000), (levels.rollup_2km, 2000))
+        for df, size in ((per_link, 500), (level_1km, 1000), (level_2km, 2000))
     ]
     stacked = reduce(DataFrame.unionByName, tagged)
     return stacked.withColumn("year", F.year("crash_timestamp"))
@@ -198,7 +205,7 @@ def square_cell_impact(raw_readings: DataFrame, raw_reports: DataFrame, settings
     with the finest level where it is near.
     """
     grid = settings.grid
-    vertices = link_vertices(link_geometry(raw_readings, settings.period))
+    vertices = link_vertices(materialize(link_geometry(raw_readings, settings.period)))
     origin = grid_origin(vertices)
     levels = ((500, 1), (1000, 2), (2000, 4))
     widest = levels[-1][1]

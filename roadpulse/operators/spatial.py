@@ -19,6 +19,7 @@ from roadpulse.functions.grid import cell_id, parent_cell
 from roadpulse.functions.text import parse_decimal
 from roadpulse.operators.incidents import INCIDENT_KEY
 from roadpulse.operators.readings import readings_in_period
+from roadpulse.session import materialize
 
 
 def link_geometry(raw_readings: DataFrame, period: Period = Period()) -> DataFrame:
@@ -84,7 +85,14 @@ class LinkGrid:
 
 
 def link_grid(raw_readings: DataFrame, settings: ImpactSettings = ImpactSettings()) -> LinkGrid:
-    vertices = link_vertices(link_geometry(raw_readings, settings.period))
+    """Place the period's link polylines on the grid.
+
+    The distinct polylines are written to the shared checkpoint folder first:
+    they are few (links times polyline versions) and feed both the grid origin
+    and every link's cells, so the readings are scanned for them once.
+    """
+    geometry = materialize(link_geometry(raw_readings, settings.period))
+    vertices = link_vertices(geometry)
     return LinkGrid(vertices=vertices, origin=grid_origin(vertices), grid=settings.grid)
 
 
