@@ -17,6 +17,10 @@ DECIMAL_PATTERN = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 # A polyline vertex: exactly two decimals separated by one comma, nothing else.
 VERTEX_PATTERN = rf"^{DECIMAL_PATTERN},{DECIMAL_PATTERN}$"
 
+# A well-formed polyline: one or more vertices separated by single spaces, with
+# no leading, trailing or doubled space (each of those would be an empty vertex).
+POLYLINE_PATTERN = rf"^{DECIMAL_PATTERN},{DECIMAL_PATTERN}(?: {DECIMAL_PATTERN},{DECIMAL_PATTERN})*$"
+
 # Reading times: MM/dd/yyyy hh:mm:ss AM|PM on a 12-hour clock.
 READING_TIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) (AM|PM)$"
 

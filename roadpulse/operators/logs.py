@@ -24,10 +24,11 @@ from roadpulse.functions.logs import (
 from roadpulse.operators.sequences import with_previous
 
 
-def finished_tasks(log: DataFrame) -> DataFrame:
+def finished_tasks(log: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per line of a task finished on a numbered executor, with executor and duration.
 
     Repeated lines stay separate rows; tasks finished on the driver give none.
+    ``extra`` names further columns of ``log`` to carry along.
     """
     df = log.where(F.col("value").rlike(FINISHED_ON_EXECUTOR))
     return df.select(
@@ -35,6 +36,7 @@ def finished_tasks(log: DataFrame) -> DataFrame:
         "app_id",
         F.regexp_extract("value", FINISHED_ON_EXECUTOR, 2).alias("executor_id"),
         F.regexp_extract("value", FINISHED_ON_EXECUTOR, 1).try_cast("bigint").alias("duration_ms"),
+        *extra,
     )
 
 
@@ -114,18 +116,18 @@ def task_duration_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
 def straggler_tasks(log: DataFrame, factor: float = 3.0) -> DataFrame:
     """Finished tasks slower than ``factor`` times the exact median task time of their stage.
 
-    The median is an exact percentile whose buffer holds one counter per
-    distinct duration, merged map-side, so a stage with many tasks does not
-    need its rows gathered in one place.
+    Stage and attempt come from the same line as the duration, so the log is
+    scanned once. The median is an exact percentile whose buffer holds one
+    counter per distinct duration, merged map-side, so a stage with many tasks
+    does not need its rows gathered in one place. Lines without a stage number
+    have no stage median and give no row.
     """
-    tasks = finished_tasks(log).join(
-        log.select(
-            "line_id",
-            group_number("value", FINISHED_IN_STAGE, 1).cast("int").alias("stage_id"),
-            group_number("value", FINISHED_IN_STAGE, 2).cast("int").alias("stage_attempt"),
-        ),
-        "line_id",
-    )
+    tasks = finished_tasks(log.withColumns(
+        {
+            "stage_id": group_number("value", FINISHED_IN_STAGE, 1).cast("int"),
+            "stage_attempt": group_number("value", FINISHED_IN_STAGE, 2).cast("int"),
+        }
+    ), extra=("stage_id", "stage_attempt"))
     stage = ["app_id", "stage_id", "stage_attempt"]
     medians = tasks.groupBy(*stage).agg(F.median("duration_ms").alias("stage_median_ms"))
     joined = tasks.join(medians, stage)

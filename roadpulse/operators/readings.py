@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.config import Period
 from roadpulse.functions.text import (
+    POLYLINE_PATTERN,
     VERTEX_PATTERN,
     parse_decimal,
     parse_reading_time,
@@ -71,10 +72,12 @@ def prepare_readings(raw: DataFrame) -> DataFrame:
 
 
 def _bad_points(points) -> object:
-    """True when a polyline is NULL, empty, or has a token that is not ``lat,lon``."""
-    tokens = F.split(points, " ", -1)
-    bad = F.exists(tokens, lambda t: ~t.rlike(VERTEX_PATTERN))
-    return points.isNull() | (points == "") | bad
+    """True when a polyline is NULL, empty, or has a space-separated token that is not ``lat,lon``.
+
+    One match of the whole text against the polyline pattern replaces a split
+    and a match per token; this check runs on every reading.
+    """
+    return points.isNull() | ~points.rlike(POLYLINE_PATTERN)
 
 
 def quarantine_readings(raw: DataFrame) -> DataFrame:
