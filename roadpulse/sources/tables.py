@@ -83,9 +83,12 @@ def read_csv_with_header(spark: SparkSession, path: str) -> DataFrame:
     """A CSV export (gzip or plain) with columns named by its header, all text.
 
     Header names are converted to snake case so the result lines up with the
-    Parquet tables (``DATA_AS_OF`` -> ``data_as_of``).
+    Parquet tables (``DATA_AS_OF`` -> ``data_as_of``). Quotes inside values are
+    doubled as in RFC 4180 exports, so backslashes in encoded polylines stay
+    literal. CSV has no empty text distinct from a missing value: both load as
+    NULL, which the parsers treat alike.
     """
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    df = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
     return df.toDF(*[snake_case(c) for c in df.columns])
 
 
@@ -102,6 +105,7 @@ def read_collision_csv(spark: SparkSession, path: str) -> DataFrame:
     df = (
         spark.read.option("header", True)
         .option("enforceSchema", True)
+        .option("escape", '"')
         .schema(collision_csv_schema())
         .csv(path)
     )
