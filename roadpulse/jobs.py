@@ -26,6 +26,7 @@ from roadpulse.sources.tables import (
     speed_readings,
 )
 from roadpulse.streaming import feeds
+from roadpulse.streaming import impact as impact_stream
 
 PREPARED_COLUMNS = (
     "reading_id",
@@ -385,3 +386,16 @@ def streaming_executor_workload(spark: SparkSession, tables_dir: str) -> DataFra
 def streaming_collision_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     partials = _run_partials(spark, tables_dir, COLLISION_REPORTS, collision_reports, feeds.collision_count_partials)
     return feeds.collision_counts(partials)
+
+
+def streaming_incident_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run both feeds through the streaming impact job until caught up; return the kept impact table."""
+    base = run_dir(spark, "streaming_incident_impact")
+    result = os.path.join(base, "impact")
+    readings = _stream_of(spark, tables_dir, SPEED_READINGS, speed_readings)
+    reports = _stream_of(spark, tables_dir, COLLISION_REPORTS, collision_reports)
+    query = impact_stream.start_incident_impact(
+        readings, reports, os.path.join(base, "landed"), result, os.path.join(base, "checkpoint")
+    )
+    query.awaitTermination()
+    return spark.read.parquet(result).select(*IMPACT_OUTPUT_COLUMNS)
