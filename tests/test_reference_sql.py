@@ -75,6 +75,7 @@ CASES = {
     "streaming_link_speed_windows": (jobs.streaming_link_speed_windows, readings_sql.STREAMING_LINK_SPEED_WINDOWS),
     "streaming_executor_workload": (jobs.streaming_executor_workload, logs_sql.EXECUTOR_WORKLOAD),
     "streaming_collision_counts": (jobs.streaming_collision_counts, incidents_sql.COLLISIONS_PER_MONTH),
+    "streaming_incident_impact": (jobs.streaming_incident_impact, impact_sql.INCIDENT_IMPACT),
 }
 
 ORDERED = {"executor_workload", "top_collision_streets", "top_slowdown_incidents"}
