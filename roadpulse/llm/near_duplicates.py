@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.intermediates import written
-from roadpulse.llm.word_hashes import mix, shingle_sets, text_slices, word_hashes
+from roadpulse.llm.word_hashes import mix, shingle_sets, split_words, text_slices
 from roadpulse.operators.components import connected_components
 
 BANDS, BAND_SIZE = 44, 6
@@ -76,7 +76,7 @@ def _describe(shingle_words: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             sizes, prints, bands = [], [], []
-            for shingles in shingle_sets(*word_hashes(batch["text"]), shingle_words):
+            for shingles in shingle_sets(split_words(batch["text"]), shingle_words):
                 sizes.append(len(shingles))
                 if len(shingles):
                     spread = mix(shingles ^ _FOLD)
@@ -126,7 +126,7 @@ def _link_blocks(shingle_words: int, least_percent: int):
         ids, sets = [], []
         for batch in text_slices(iter(table.to_batches()), "text"):
             ids += batch["doc_id"].to_pylist()
-            sets += shingle_sets(*word_hashes(batch["text"]), shingle_words)
+            sets += shingle_sets(split_words(batch["text"]), shingle_words)
         edges = links_within(np.array(ids, np.int64), sets, least_percent)
         return pa.table({"src": pa.array([a for a, _ in edges], pa.int64()), "dst": pa.array([b for _, b in edges], pa.int64())})
 

@@ -7,10 +7,12 @@ one row per document, page or match.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import mixing, near_duplicates, quality, shards
+from roadpulse.llm import mixing, near_duplicates, quality, shards, token_files, word_pieces
 from roadpulse.session import run_dir
 
 
@@ -18,6 +20,11 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _vocabulary(tokenizer_dir: str | None) -> str:
+    """The word-level BPE vocabulary in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
+    return word_pieces.read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of 150 % of the corpus takes from each document, at most twice its own."""
     mixed = mixing.mix_sources(_table(spark, tables_dir, "documents"))
@@ -51,3 +58,14 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their 2-word shingles, one document kept of each."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=2, least_percent=80)
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode every document; checksums of the ids and of the decoded text."""
+    return word_pieces.token_digests(_table(spark, tables_dir, "documents"), _vocabulary(tokenizer_dir))
+
+
+def token_files_read_back(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the ids of all documents to token files and read each document's ids back from them."""
+    blocks = token_files.write_token_files(_table(spark, tables_dir, "documents"), _vocabulary(tokenizer_dir), end_id=2)
+    return token_files.token_file_digests(blocks)
