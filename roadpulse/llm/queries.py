@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import mixing, near_duplicates, quality, shards, token_files, word_pieces
+from roadpulse.llm import main_text, mixing, near_duplicates, nearest, quality, shards, token_files, word_pieces
 from roadpulse.session import run_dir
 
 
@@ -69,3 +69,14 @@ def token_files_read_back(spark: SparkSession, tables_dir: str, tokenizer_dir: s
     """Write the ids of all documents to token files and read each document's ids back from them."""
     blocks = token_files.write_token_files(_table(spark, tables_dir, "documents"), _vocabulary(tokenizer_dir), end_id=2)
     return token_files.token_file_digests(blocks)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.extract_main_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector, searched among all."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.where("vec_id % 50 = 0"))

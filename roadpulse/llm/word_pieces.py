@@ -26,55 +26,49 @@ from tokenizers import Tokenizer
 
 from roadpulse.llm.word_hashes import text_slices
 
-KEPT_WORDS = 400_000
+KEPT_WORDS = 600_000
 _NO_MERGE = 1 << 62
 
 
 class PairTree:
-    """Merges the symbols of one word, lowest rank first and leftmost among equals."""
+    """Merges the symbols of one word, lowest rank first and leftmost among equals.
 
-    def __init__(self, merges: dict[tuple[int, int], tuple[int, int]]):
-        self.merges = merges
+    ``merges`` maps a pair to the rank of its merge, ``made`` a rank to the new symbol.
+    """
+
+    def __init__(self, merges: dict[tuple[int, int], int], made: list[int]):
+        self.merges, self.made = merges, made
 
     def merge(self, symbols: list[int]) -> list[int]:
         count = len(symbols)
-        if count < 2:
-            return symbols
-        merges, leaves = self.merges, 1 << (count - 2).bit_length()
-        symbols, after, before = symbols[:], list(range(1, count + 1)), list(range(-1, count - 1))
-        tree, merged = [_NO_MERGE] * (2 * leaves), [0] * count
-
-        def leaf(i: int) -> int:
-            """The pair that starts at ``i`` as rank and place in one number."""
-            found = merges.get((symbols[i], symbols[after[i]])) if after[i] < count else None
-            if found is None:
-                return _NO_MERGE
-            merged[i] = found[1]
-            return found[0] * count + i
-
-        def update(i: int, value: int) -> None:
-            i += leaves
-            while i and tree[i] != value:
-                tree[i] = value
-                value = min(value, tree[i ^ 1])
-                i >>= 1
-
-        for i in range(count - 1):
-            tree[leaves + i] = leaf(i)
+        rank_of, made, leaves = self.merges.get, self.made, 1 << max(0, count - 2).bit_length()
+        # A leaf is rank * count + place, so the least leaf is the leftmost of the lowest rank.
+        ranks = [rank_of(pair) for pair in zip(symbols, symbols[1:])]
+        tree = [_NO_MERGE] * leaves + [_NO_MERGE if r is None else r * count + i for i, r in enumerate(ranks)]
+        tree += [_NO_MERGE] * (2 * leaves - len(tree))
         for i in range(leaves - 1, 0, -1):
-            tree[i] = min(tree[2 * i], tree[2 * i + 1])
+            left, right = tree[2 * i], tree[2 * i + 1]
+            tree[i] = left if left < right else right
+        symbols, after, before = [*symbols, -1], [*range(1, count + 1)], [*range(-1, count)]
         while tree[1] != _NO_MERGE:
-            i = tree[1] % count
-            gone = after[i]
-            symbols[i], symbols[gone], after[i] = merged[i], -1, after[gone]
-            if after[i] < count:
-                before[after[i]] = i
-            if gone < count - 1:
-                update(gone, _NO_MERGE)
-            if i < count - 1:
-                update(i, leaf(i))
-            if before[i] >= 0:
-                update(before[i], leaf(before[i]))
+            rank, i = divmod(tree[1], count)
+            gone, prior = after[i], before[i]
+            symbols[i], symbols[gone], after[i] = made[rank], -1, after[gone]
+            before[after[gone]] = i
+            for place, pair in (
+                (gone, None),
+                (i, (symbols[i], symbols[after[i]])),
+                (prior, (symbols[prior], symbols[i])),
+            ):
+                if 0 <= place < count - 1:
+                    found = rank_of(pair)
+                    value, node = _NO_MERGE if found is None else found * count + place, place + leaves
+                    while node and tree[node] != value:
+                        tree[node] = value
+                        beside = tree[node ^ 1]
+                        if beside < value:
+                            value = beside
+                        node >>= 1
         return [s for s in symbols if s >= 0]
 
 
@@ -96,7 +90,9 @@ class WordPieces(dict):
         model = parsed["model"]
         self.ids, self.end = model["vocab"], model["end_of_word_suffix"] or ""
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        self.tree = PairTree({(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(pairs)})
+        ranks = {(self.ids[a], self.ids[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.tree = PairTree(ranks, [self.ids[a + b] for a, b in pairs])
+        self.merged: dict[str, list[int]] = {}
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.names = {i: name for name, i in chain(self.ids.items(), self.special.items())}
         self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
@@ -116,12 +112,17 @@ class WordPieces(dict):
             elif part:
                 plain = self._PRINTABLE.fullmatch(run)
                 for word in self._PLAIN.findall(part.lower()) if plain else self._words(part):
-                    out += self.tree.merge([*map(self.ids.__getitem__, word[:-1]), self.ids[word[-1] + self.end]])
+                    ids = self.merged.get(word)
+                    if ids is None:
+                        ids = self.tree.merge([*map(self.ids.__getitem__, word[:-1]), self.ids[word[-1] + self.end]])
+                        self.merged[word] = ids
+                    out += ids
         return out
 
     def __missing__(self, run: bytes) -> tuple[bytes, str, str]:
         if len(self) >= KEPT_WORDS:
             self.clear()
+            self.merged.clear()
         ids = self._encode(run)
         self[run] = found = np.array(ids, np.uint32).tobytes(), "".join(f" {i}" for i in ids), "".join(" " + self.names[i] for i in ids)
         return found
