@@ -9,10 +9,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import main_text, mixing, near_duplicates, nearest, quality, shards, token_files, word_pieces
+from roadpulse.llm import (
+    likelihood,
+    main_text,
+    mixing,
+    near_duplicates,
+    nearest,
+    quality,
+    shards,
+    token_files,
+    toxicity,
+    word_pieces,
+)
 from roadpulse.session import run_dir
 
 
@@ -80,3 +91,23 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector, searched among all."""
     vectors = _table(spark, tables_dir, "embeddings")
     return nearest.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def _is_held_out(parts: int, part: int) -> Column:
+    """Whether a document belongs to the part of the corpus that is kept back from learning."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of them."""
+    docs, held_out = _table(spark, tables_dir, "documents"), _is_held_out(5, 0)
+    model = toxicity.learn_toxicity(docs, _table(spark, tables_dir, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Log10 likelihood of every document under a model learned from six sevenths of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", (~_is_held_out(7, 2)).alias("training"))
+    scored = likelihood.score_texts(docs, _vocabulary(tokenizer_dir))
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
