@@ -37,17 +37,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     labels = materialize(nodes.select("node", F.col("node").alias("label")))
     while True:
-        offers = edges.join(labels, edges.dst == labels.node).select(F.col("src").alias("node"), "label")
-        hooked = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        offers = edges.join(labels, edges.dst == labels.node).select(F.col("src").alias("node"), "label", F.lit(None).alias("old"))
+        hooked = own.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         parent = hooked.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        jumped = hooked.join(parent, hooked.label == parent._p, "left").select(
-            "node", F.least("label", F.coalesce("_pl", "label")).alias("label")
-        )
-        jumped = materialize(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old"))
-        if changed.isEmpty():
-            return jumped
-        labels = jumped
+        jumped = hooked.join(parent, hooked.label == parent._p, "left")
+        jumped = materialize(jumped.select("node", F.least("label", F.coalesce("_pl", "label")).alias("label"), "old"))
+        labels = jumped.select("node", "label")
+        if jumped.where("label != old").isEmpty():
+            return labels
 
 
 def link_corridors(link_cells: DataFrame) -> DataFrame:
