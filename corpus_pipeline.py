@@ -25,7 +25,9 @@ def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules; labels name the trusted ones to compare with."""
     trusted = _labels(spark, tables_dir).where("quality = 1")
-    return quality.judge_quality(docs, trusted).where("kept").select(docs.columns)
+    # Written before the cut: Spark would otherwise evaluate the whole verdict inside the filter, word by word.
+    judged = written(quality.judge_quality(docs, trusted).select(*docs.columns, "kept"), "judged")
+    return judged.where("kept").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ fixed size. All other words are joined with the full vocabulary by hash.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from roadpulse.llm.intermediates import written
 from roadpulse.llm.word_hashes import HashIndex, mix, split_words, text_slices
 
 FREQUENT_WORDS = 500_000
-FITTING_ROUNDS = 3
+FITTING_ROUNDS = 2
 LONGEST_PIECE = 12
 LONGEST_WORD = 64
 COUNT_BYTES = 16 << 20
@@ -63,26 +63,29 @@ class PieceLattice:
             keys[k] = (key + final * int(_FINAL)) & 0xFFFFFFFFFFFFFFFF
         self.index = HashIndex(mix(keys))
 
-    def _edges(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """(start, end, piece of each word or -1) for words of one length, by end and then start."""
+    def _edges(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """(start, end, words that have a piece there, the pieces) for words of one length, by end and then start."""
         length = words.shape[1]
         for end in range(1, length + 1):
             key, power = np.zeros(len(words), np.uint64), np.ones(1, np.uint64)
             for start in range(end - 1, max(-1, end - 1 - LONGEST_PIECE), -1):
                 key = key + (words[:, start].astype(np.uint64) + np.uint64(1)) * power
                 power = power * _BYTE
-                yield start, end, self.index.find(mix(key + _FINAL if end == length else key))
+                piece = self.index.find(mix(key + _FINAL if end == length else key))
+                there = np.flatnonzero(piece >= 0)
+                if len(there):
+                    yield start, end, there, piece[there]
 
-    def _forward(self, words: np.ndarray, edges: list[tuple[int, int, np.ndarray]]) -> np.ndarray:
+    def _forward(self, words: np.ndarray, edges: Iterable[tuple[int, int, np.ndarray, np.ndarray]]) -> np.ndarray:
         forward = np.full((words.shape[1] + 1, len(words)), -np.inf)
         forward[0] = 0
-        for start, end, piece in edges:
-            forward[end] = np.logaddexp(forward[end], np.where(piece >= 0, forward[start] + self.scores[piece], -np.inf))
+        for start, end, there, piece in edges:
+            forward[end, there] = np.logaddexp(forward[end, there], forward[start, there] + self.scores[piece])
         return forward
 
     def log_probability(self, words: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each word; ``words`` is a matrix of bytes."""
-        return self._forward(words, list(self._edges(words)))[-1]
+        return self._forward(words, self._edges(words))[-1]
 
     def expected_uses(self, words: np.ndarray) -> np.ndarray:
         """How often each piece is used in the words, averaged over their segmentations."""
@@ -90,17 +93,15 @@ class PieceLattice:
         forward = self._forward(words, edges)
         backward = np.full_like(forward, -np.inf)
         backward[-1] = 0
-        for start, end, piece in reversed(edges):
-            there = piece >= 0
-            path = np.where(there, self.scores[piece] + backward[end], -np.inf)
-            share = np.exp(forward[start] + path - forward[-1])
-            uses += np.bincount(piece[there], share[there], len(uses))
-            backward[start] = np.logaddexp(backward[start], path)
+        for start, end, there, piece in reversed(edges):
+            path = self.scores[piece] + backward[end, there]
+            uses += np.bincount(piece, np.exp(forward[start, there] + path - forward[-1, there]), len(uses))
+            backward[start, there] = np.logaddexp(backward[start, there], path)
         return uses
 
 
 def _by_length(spelled: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Words of each length as (their places, a matrix of bytes), at most 2^16 at a time.
+    """Words of each length as (their places, a matrix of bytes), at most 2^14 at a time.
 
     A longer word than ``LONGEST_WORD`` comes in stretches of that length.
     """
@@ -111,8 +112,8 @@ def _by_length(spelled: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         stretch = np.minimum(lengths, LONGEST_WORD)
         for length in np.unique(stretch):
             of_length = np.flatnonzero(stretch == length)
-            for at in range(0, len(of_length), 1 << 16):
-                some = of_length[at : at + (1 << 16)]
+            for at in range(0, len(of_length), 1 << 14):
+                some = of_length[at : at + (1 << 14)]
                 yield places[some], data[begins[some][:, None] + np.arange(length)]
         more = lengths > LONGEST_WORD
         begins, lengths, places = begins[more] + LONGEST_WORD, lengths[more] - LONGEST_WORD, places[more]

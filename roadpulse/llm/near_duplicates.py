@@ -10,7 +10,8 @@
    compared on their full sets, skipping pairs that are already connected. A
    neighbourhood above ``BLOCK_BYTES`` is dealt into blocks, and each pair of
    blocks is a task of its own, so no task holds a whole large neighbourhood.
-4. The links found give the components.
+4. The links found give the components. Those of a neighbourhood in one block are
+   final; links across blocks are joined up once more.
 
 With 44 bands of 6 values, two sets at a similarity of 0.8 share a band with
 probability 1 - 2e-6, and more similar ones are surer still.
@@ -32,7 +33,7 @@ from roadpulse.operators.components import connected_components
 BANDS, BAND_SIZE = 44, 6
 SLOTS = BANDS * BAND_SIZE
 BLOCK_BYTES = 8 << 20
-DOCUMENT_BYTES = 4096
+DOCUMENT_BYTES = 1024
 SIGNATURE_SLACK = 0.13
 
 _UNSET = np.uint32(0xFFFFFFFF)
@@ -120,15 +121,19 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], least_percent: int) ->
 
 
 def _link_blocks(shingle_words: int, least_percent: int):
-    """Arrow function over one pair of blocks: the star edges among its documents."""
+    """Arrow function over one pair of blocks: the star edges among its documents.
 
-    def link(table: pa.Table) -> pa.Table:
+    ``whole`` tells that the block is a whole neighbourhood, so that its stars are final.
+    """
+
+    def link(key: tuple, table: pa.Table) -> pa.Table:
         ids, sets = [], []
         for batch in text_slices(iter(table.to_batches()), "text"):
             ids += batch["doc_id"].to_pylist()
             sets += shingle_sets(split_words(batch["text"]), shingle_words)
         edges = links_within(np.array(ids, np.int64), sets, least_percent)
-        return pa.table({"src": pa.array([a for a, _ in edges], pa.int64()), "dst": pa.array([b for _, b in edges], pa.int64())})
+        ends = [pa.array([edge[k] for edge in edges], pa.int64()) for k in (0, 1)]
+        return pa.table([*ends, pa.array([key[1].as_py() == 1] * len(edges), pa.bool_())], names=["src", "dst", "whole"])
 
     return link
 
@@ -138,18 +143,20 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _in_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """Texts of neighbourhood members, once for each pair of blocks that they take part in."""
-    texts = members.join(docs.select(F.col("doc_id").alias("node"), "text"), "node")
-    size = F.octet_length("text") + DOCUMENT_BYTES
-    blocks = members.join(docs.select(F.col("doc_id").alias("node"), size.alias("size")), "node")
-    blocks = blocks.groupBy("label").agg(F.ceil(F.sum("size") / BLOCK_BYTES).cast("int").alias("blocks"))
+    """Texts of neighbourhood members, once for each pair of blocks that they take part in.
+
+    ``members`` has ``node``, its neighbourhood ``label`` and the set's size. It
+    grows with the corpus, so the join with the texts is never a broadcast.
+    """
+    size = F.sum(8 * F.col("n_shingles") + DOCUMENT_BYTES)
+    blocks = members.groupBy("label").agg(F.ceil(size / BLOCK_BYTES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.greatest(F.col("blocks") - 1, F.lit(0)))).alias("other")
-    dealt = texts.join(blocks, "label").select("label", "node", "text", "blocks", own.alias("own"), other)
+    members = members.join(blocks, "label").withColumn("own", own)
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(members.hint("merge"), "node")
+    dealt = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.where((F.col("blocks") == 1) | (F.col("own") != F.col("other")))
-    return dealt.select(
-        "label", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), F.col("node").alias("doc_id"), "text"
-    )
+    pair = [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
+    return dealt.select("label", "blocks", *pair, F.col("node").alias("doc_id"), "text")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, least_percent: int = 80) -> DataFrame:
@@ -174,13 +181,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, least_percent: int
     shared = keys.groupBy("key").agg(F.min("node").alias("dst"), F.max("node").alias("last")).where("dst < last")
     ties = keys.join(shared, "key").where("node > dst").select(F.col("node").alias("src"), "dst").distinct()
     ties = written(_both_ways(ties), "band-ties")
-    members = written(connected_components(ties.select(F.col("src").alias("node")).distinct(), ties), "neighbourhoods")
-
-    links = _in_blocks(members, docs).groupBy("label", "low", "high").applyInArrow(
-        _link_blocks(shingle_words, least_percent), "src long, dst long"
-    )
-    links = written(_both_ways(links), "links")
-    labels = connected_components(links.select(F.col("src").alias("node")).distinct(), links)
+    near = connected_components(ties.select(F.col("src").alias("node")).distinct(), ties)
+    sizes = sets.groupBy(F.col("doc_id").cast("long").alias("node")).agg(F.max("n_shingles").alias("n_shingles"))
+    members = written(near.join(sizes, "node"), "neighbourhoods")
+
+    links = _in_blocks(members, docs).groupBy("label", "blocks", "low", "high")
+    links = written(links.applyInArrow(_link_blocks(shingle_words, least_percent), "src long, dst long, whole boolean"), "links")
+    labels, across = links.where("whole").select(F.col("src").alias("node"), F.col("dst").alias("label")), links.where("not whole")
+    if not across.isEmpty():
+        across = written(_both_ways(across.select("src", "dst")), "links-across-blocks")
+        labels = labels.unionByName(connected_components(across.select(F.col("src").alias("node")).distinct(), across))
 
     firsts = firsts.join(labels, firsts["first"] == labels["node"], "left")
     firsts = firsts.select("set_print", F.coalesce("label", "first").alias("component_id"))
