@@ -135,7 +135,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCU
         share = (toxic + 0.5) / (toxic + clean + 1)
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0, 0.0, float(np.log(share / (1 - share))))
     prior = PRIOR_DOCUMENTS * (F.col("toxic_docs") + F.col("clean_docs")) / (toxic + clean)
-    odds = lambda docs_, n: F.log((F.col(docs_) + prior) / (n + PRIOR_DOCUMENTS - F.col(docs_) - prior))
+    odds = lambda docs_, n: F.log((F.col(docs_) + prior) / (n + PRIOR_DOCUMENTS + 1 - F.col(docs_) - prior))
     spread = F.sqrt(1 / (F.col("toxic_docs") + prior) + 1 / (F.col("clean_docs") + prior))
     strength = (odds("toxic_docs", toxic) - odds("clean_docs", clean)) / spread
     totals = counted.agg(F.sum("toxic_words"), F.sum("clean_words")).first()
