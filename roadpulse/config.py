@@ -72,9 +72,6 @@ class ImpactSettings:
     period: Period = field(default_factory=Period)
     grid: Grid = field(default_factory=Grid)
     windows: tuple[Window, ...] = STANDARD_WINDOWS
-    # Incident-link pairs below this many rows are broadcast to the reading scan;
-    # above it both sides are shuffled on (link, time bucket).
-    broadcast_pairs_max_rows: int = 2_000_000
 
     @property
     def lead_minutes(self) -> float:

@@ -15,17 +15,13 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 
 # A polyline vertex: exactly two decimals separated by one comma, nothing else.
-VERTEX_PATTERN = rf"^{DECIMAL_PATTERN},{DECIMAL_PATTERN}$"
-
-# A well-formed polyline: one or more vertices separated by single spaces, with
-# no leading, trailing or doubled space (each of those would be an empty vertex).
-POLYLINE_PATTERN = rf"^{DECIMAL_PATTERN},{DECIMAL_PATTERN}(?: {DECIMAL_PATTERN},{DECIMAL_PATTERN})*$"
+VERTEX_PATTERN = rf"^{DECIMAL_PATTERN},{DECIMAL_PATTERN}\z"
 
 # Reading times: MM/dd/yyyy hh:mm:ss AM|PM on a 12-hour clock.
-READING_TIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) (AM|PM)$"
+READING_TIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):([0-5]\d) (AM|PM)\z"
 
 # Crash dates: month/day/four-digit year.
-CRASH_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+CRASH_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
 
 # Crash times: hour and minute, one or two digits each; anything after the minutes is ignored.
 CRASH_TIME_PATTERN = r"^(\d{1,2}):(\d{1,2})"
@@ -37,7 +33,7 @@ def _col(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Text without surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(" \t\n\x0b\f\r"))
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -47,9 +43,10 @@ def blank_to_null(c: Column | str) -> Column:
 
 
 def parse_decimal(c: Column | str, data_type: str = "double") -> Column:
-    """Stripped decimal text as a number; anything else (n/a, -, NaN, empty) is NULL."""
+    """Stripped decimal text as a number; anything else (n/a, -, NaN, empty, beyond range) is NULL."""
     s = strip(c)
-    return F.when(s.rlike(f"^{DECIMAL_PATTERN}$"), s.try_cast(data_type))
+    number = s.try_cast(data_type)
+    return F.when(s.rlike(f"^{DECIMAL_PATTERN}$") & (F.abs(number) < float("inf")), number)
 
 
 def parse_whole_number(c: Column | str) -> Column:

@@ -116,8 +116,7 @@ def congestion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prepare_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the prepared readings partitioned by year and month, and read them back."""
     path = run_dir(spark, "prepared_readings")
-    write_prepared_readings(speed_readings(spark, tables_dir), path)
-    return spark.read.parquet(path).select(*PREPARED_COLUMNS)
+    return write_prepared_readings(speed_readings(spark, tables_dir), path).select(*PREPARED_COLUMNS)
 
 
 # ------------------------------------------------------------------ collision reports
@@ -227,8 +226,7 @@ def impact_rollup_2km(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incident_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the three impact levels partitioned by year and region size, and read them back."""
     path = run_dir(spark, "incident_impact")
-    write_incident_impact(_levels(spark, tables_dir), path)
-    return spark.read.parquet(path).select(*IMPACT_OUTPUT_COLUMNS)
+    return write_incident_impact(_levels(spark, tables_dir), path).select(*IMPACT_OUTPUT_COLUMNS)
 
 
 def impact_square_cells(spark: SparkSession, tables_dir: str) -> DataFrame:

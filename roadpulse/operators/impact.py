@@ -28,7 +28,6 @@ from roadpulse.functions.grid import coarsen, floor_index, parent_cell
 from roadpulse.functions.text import epoch_seconds, minutes_between
 from roadpulse.operators.incidents import INCIDENT_KEY, reports_in_period
 from roadpulse.operators.readings import readings_in_period
-from roadpulse.operators.sizing import broadcast_if_small
 from roadpulse.session import materialize
 from roadpulse.operators.spatial import (
     LinkGrid,
@@ -64,16 +63,15 @@ def window_join(pairs: DataFrame, readings: DataFrame, settings: ImpactSettings
     """Readings of each pair's link whose time lies in the pair's ``[window_start, window_end]``.
 
     ``pairs`` needs ``link_id``, ``window_start`` and ``window_end``;
-    ``readings`` needs ``link_id`` and ``reading_time``. The pairs side is
-    measured and broadcast when small; otherwise both sides shuffle on
-    (link, bucket).
+    ``readings`` needs ``link_id`` and ``reading_time``. Both are
+    joined on (link, bucket); adaptive execution picks the join from the bytes
+    it measures.
     """
     width = bucket_seconds(settings)
     spread = pairs.withColumn(
         "_bucket",
         F.explode(F.sequence(_time_bucket("window_start", width), _time_bucket("window_end", width))),
     )
-    spread = broadcast_if_small(spread, settings.broadcast_pairs_max_rows)
     keyed = readings.withColumn("_bucket", _time_bucket("reading_time", width))
     joined = keyed.join(spread, ["link_id", "_bucket"], "inner")
     return joined.where(F.col("reading_time").between(F.col("window_start"), F.col("window_end"))).drop("_bucket")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from roadpulse.config import Period
 from roadpulse.functions.text import (
-    POLYLINE_PATTERN,
     VERTEX_PATTERN,
     parse_decimal,
     parse_reading_time,
@@ -74,10 +73,10 @@ def prepare_readings(raw: DataFrame) -> DataFrame:
 def _bad_points(points) -> object:
     """True when a polyline is NULL, empty, or has a space-separated token that is not ``lat,lon``.
 
-    One match of the whole text against the polyline pattern replaces a split
-    and a match per token; this check runs on every reading.
+    Each token is matched on its own: one pattern over a whole polyline would
+    recurse once per vertex and overflow the stack on long ones.
     """
-    return points.isNull() | ~points.rlike(POLYLINE_PATTERN)
+    return points.isNull() | F.exists(F.split(points, " "), lambda token: ~token.rlike(VERTEX_PATTERN))
 
 
 def quarantine_readings(raw: DataFrame) -> DataFrame:

@@ -77,36 +77,32 @@ def _marks(spark: SparkSession, table_path: str) -> tuple[int | None, int | None
     return row["done"], row["begun"]
 
 
-def written_high_mark(spark: SparkSession, table_path: str) -> int | None:
-    """The greatest ``reading_id`` known to be in the table, repairing the log after a stopped run."""
-    done, begun = _marks(spark, table_path)
-    if begun is not None and (done is None or begun > done):
-        stored = spark.read.parquet(table_path)
-        in_range = F.col("reading_id") <= F.lit(begun)
-        if done is not None:
-            in_range = in_range & (F.col("reading_id") > F.lit(done))
-        if not stored.where(in_range).select("reading_id").isEmpty():
-            _note(spark, table_path, begun, "done")
-            done = begun
-    return done
-
-
 def append_new_readings(batch_raw: DataFrame, table_path: str) -> int:
     """Prepare the rows of ``batch_raw`` newer than the table's high mark and append them.
 
     Rows are partitioned by year and month as in the full preparation. Returns
-    the number of rows appended; a batch with no new rows changes nothing.
+    the number of rows appended; a batch with no new rows changes nothing. If
+    an earlier append was stopped midway, the rows that it had stored are left
+    out, so that running its batch again completes the table.
     """
     spark = batch_raw.sparkSession
-    mark = written_high_mark(spark, table_path)
-    new = batch_raw if mark is None else batch_raw.where(F.col("reading_id") > F.lit(mark))
-    stats = new.agg(F.count(F.lit(1)).alias("n"), F.max("reading_id").alias("hi")).first()
-    if not stats["n"]:
+    done, begun = _marks(spark, table_path)
+    is_new = F.lit(True) if done is None else F.col("reading_id") > F.lit(done)
+    new = batch_raw.where(is_new)
+    high = new.agg(F.max("reading_id")).first()[0]
+    if high is None:
         return 0
-    _note(spark, table_path, stats["hi"], "begun")
-    prepare_readings(new).write.mode("append").partitionBy(*READING_PARTITIONS).parquet(table_path)
-    _note(spark, table_path, stats["hi"], "done")
-    return int(stats["n"])
+    prepared = prepare_readings(new)
+    if begun is not None and (done is None or begun > done):
+        stored = spark.read.schema(prepared.schema).parquet(table_path).where(is_new).select("reading_id")
+        new = new.join(materialize(stored), "reading_id", "left_anti").select(batch_raw.columns)
+        prepared = prepare_readings(new)
+    count = new.count()
+    if count:
+        _note(spark, table_path, high, "begun")
+        prepared.write.mode("append").partitionBy(*READING_PARTITIONS).parquet(table_path)
+    _note(spark, table_path, high, "done")
+    return count
 
 
 # ---------------------------------------------------------------- merges

@@ -38,8 +38,10 @@ def write_partitioned(
     partition_cols: tuple[str, ...],
     salt_cols: list[str] | None = None,
     writers_per_partition: int = 16,
-) -> None:
-    """Replace ``path`` with ``df`` as Parquet partitioned by ``partition_cols``; NULL keys get their own folder.
+) -> DataFrame:
+    """Replace ``path`` with ``df`` as Parquet partitioned by ``partition_cols``; returns the written table.
+
+    NULL keys get their own folder. An empty table is read back as empty.
 
     With ``salt_cols`` the rows are first regrouped by partition keys and a hash
     of those columns; without, they are written as they are partitioned.
@@ -47,20 +49,21 @@ def write_partitioned(
     if salt_cols:
         df = _spread(df, partition_cols, salt_cols, writers_per_partition)
     df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_prepared_readings(raw_readings: DataFrame, path: str) -> None:
+def write_prepared_readings(raw_readings: DataFrame, path: str) -> DataFrame:
     """Prepare the raw feed and replace ``path`` with it, partitioned by year and month.
 
     Rows whose time does not parse land in the NULL partition
     (``year=__HIVE_DEFAULT_PARTITION__``).
     """
-    write_partitioned(prepare_readings(raw_readings), path, READING_PARTITIONS)
+    return write_partitioned(prepare_readings(raw_readings), path, READING_PARTITIONS)
 
 
-def write_incident_impact(levels: ImpactLevels, path: str, writers_per_partition: int = 16) -> None:
+def write_incident_impact(levels: ImpactLevels, path: str, writers_per_partition: int = 16) -> DataFrame:
     """Replace ``path`` with the three impact levels, partitioned by crash year and region size."""
     stacked = stack_levels(levels)
-    write_partitioned(
+    return write_partitioned(
         stacked, path, IMPACT_PARTITIONS, ["crash_timestamp", "latitude", "longitude"], writers_per_partition
     )

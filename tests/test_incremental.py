@@ -57,6 +57,22 @@ def test_unfinished_append_is_recognised(spark, data_dir, scratch):
     assert spark.read.parquet(table).count() == raw.where(F.col("reading_id") < 200).count()
 
 
+def test_append_stopped_midway_is_completed(spark, data_dir, scratch):
+    from roadpulse.plans.incremental import _note
+
+    raw = speed_readings(spark, os.path.join(data_dir, "odd"))
+    hi = raw.agg(F.max("reading_id")).first()[0]
+    for name, stored in (("half", raw.where(F.col("reading_id") % 2 == 0)), ("none", None)):
+        table = os.path.join(scratch, name)
+        _note(spark, table, hi, "begun")
+        if stored is not None:
+            prepare_readings(stored).write.mode("append").partitionBy("year", "month").parquet(table)
+        append_new_readings(raw, table)
+        assert append_new_readings(raw, table) == 0
+        columns = prepare_readings(raw).columns
+        assert differences(_rows(spark.read.parquet(table), columns), _rows(prepare_readings(raw), columns)) == []
+
+
 def test_latest_readings_merge_is_batch_independent(spark, data_dir, scratch):
     raw = speed_readings(spark, os.path.join(data_dir, "odd"))
     hi = raw.agg(F.max("reading_id")).first()[0]

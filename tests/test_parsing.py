@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roadpulse.config import Grid
 from roadpulse.functions.grid import cell_id, parent_cell
 from roadpulse.functions.logs import line_kind
+from roadpulse.operators.readings import quarantine_readings
 from roadpulse.functions.text import parse_crash_timestamp, parse_decimal, parse_reading_time, parse_whole_number
 
 
@@ -29,6 +30,8 @@ def _one(spark, column, value, type_="string"):
         ("03/01/2014 13:10:00 PM", None),
         ("2014-03-01 10:00:00", None),
         ("03/01/2014 10:00 AM", None),
+        ("03/01/2014 03:04:60 AM", None),
+        ("03/01/2014 03:04:05 AM\n", None),
         ("junk", None),
         ("", None),
         (None, None),
@@ -104,3 +107,19 @@ def test_parent_cell_rounds_down(spark):
 )
 def test_line_kind(spark, line, kind):
     assert _one(spark, line_kind, line) == kind
+
+
+def test_number_beyond_range_is_null(spark):
+    assert _one(spark, parse_decimal, "9" * 400) is None
+
+
+def test_crash_date_with_line_break_is_null(spark):
+    df = spark.createDataFrame([("03/01/2014\n", "9:07")], "d string, t string")
+    assert df.select(parse_crash_timestamp("d", "t")).first()[0] is None
+
+
+def test_polyline_checks_on_long_and_broken_text(spark):
+    points = {1: " ".join(["40.5,-73.9"] * 10_000), 2: "40.5,-73.9\n", 3: "40.5,-73.9 ", 4: "40.5,-73.9"}
+    rows = [(k, "1", "03/01/2014 03:04:05 AM", "10", text) for k, text in points.items()]
+    raw = spark.createDataFrame(rows, "reading_id long, link_id string, data_as_of string, speed string, link_points string")
+    assert sorted(r["reading_id"] for r in quarantine_readings(raw).collect()) == [2, 3]
