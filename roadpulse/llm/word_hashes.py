@@ -62,6 +62,18 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLIC
                 yield batch.slice(start, end - start)
 
 
+def distinct_runs(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct runs of ``texts`` between ASCII white space.
+
+    Also gives each run's place among them, in order of the texts, and the first
+    run of each text (one entry more than texts). A null text has none that
+    holds a character.
+    """
+    split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    runs, starts = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+    return runs.dictionary.to_pylist(), runs.indices.to_numpy(), starts - starts[0]
+
+
 @dataclass
 class Words:
     """The words of several texts: hashes in order, each text's first word (one entry more than texts), and bytes."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import random
 import zlib
 from collections import Counter
 
@@ -80,6 +81,16 @@ def test_encoding_equals_the_tokenizer(docs, rows, vocabulary_path):
         assert pieces.decode(np.array(ids, np.uint32)) == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_words_merged_side_by_side_equal_single_ones(vocabulary_path):
+    pieces = word_pieces.WordPieces(word_pieces.read_vocabulary(vocabulary_path))
+    pick = random.Random(3)
+    words = ["".join(pick.choices("aeinrst", k=k)) for k in (1, 2, 3, 4, 7, 8, 31, 32, 62, 63, 64, 65, 500) for _ in range(9)]
+    symbols = [[*map(int, pieces.inner[[*map(ord, word)]])] for word in words]
+    together = pieces.tree.merge_all(np.concatenate(symbols), np.array([*map(len, words)]))
+    assert together == [pieces.tree.merge(s) for s in symbols]
+    assert pieces.tree.merge_all(np.zeros(0, np.int64), np.zeros(0, np.int64)) == []
+
+
 def test_token_files_read_back(docs, rows, vocabulary_path):
     tokenizer, vocabulary = Tokenizer.from_file(vocabulary_path), word_pieces.read_vocabulary(vocabulary_path)
     got = {r.doc_id: r for r in token_files.token_file_digests(token_files.write_token_files(docs, vocabulary, 2)).collect()}
