@@ -12,7 +12,9 @@ numpy operations on columns of such groups.
 
 from __future__ import annotations
 
+import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,9 +26,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from roadpulse.llm.intermediates import written
-from roadpulse.llm.word_hashes import text_slices
+from roadpulse.llm.word_hashes import distinct_runs, text_slices
 
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_000_000
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -60,19 +62,22 @@ class _Encoder(dict):
     """Ids of runs of text without white space, as 32-bit numbers; the runs met last are kept."""
 
     def __init__(self, vocabulary: str):
+        # Spark runs a task on each core, so threads within a task would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        runs = [(text or "").encode().split() for text in texts]
-        new = [run for run in set().union(*runs) if run not in self]
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        runs, places, starts = distinct_runs(texts)
+        new = [run for run in runs if run not in self]
         if len(self) + len(new) > KEPT_WORDS:
             self.clear()
-            new = list(set().union(*runs))
-        found = self.tokenizer.encode_batch_fast([run.decode() for run in new], add_special_tokens=False)
-        self.update((run, np.array(e.ids, np.uint32).tobytes()) for run, e in zip(new, found))
-        return [b"".join([self[run] for run in words]) for words in runs]
+            new = runs
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.update((run, array("I", e.ids).tobytes()) for run, e in zip(new, found))
+        ids, places = [self[run] for run in runs], places.tolist()
+        return [b"".join([ids[k] for k in places[a:b]]) for a, b in zip(starts, starts[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -93,7 +98,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int) -> DataFram
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = _encoder(vocabulary), TaskContext.get().partitionId(), 0
         for batch in text_slices(batches, "text"):
-            texts = [ids + end for ids in encoder.encode(batch["text"].to_pylist())]
+            texts = [ids + end for ids in encoder.encode(batch["text"])]
             ends = np.cumsum([len(ids) // 4 for ids in texts])
             packed = pack(np.frombuffer(b"".join(texts), np.uint32), width)
             values = [part, before, width, batch["doc_id"].to_pylist(), ends, packed]
