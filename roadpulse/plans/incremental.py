@@ -8,18 +8,20 @@ All three are safe to rerun after a stop:
   table for rows of that range; Parquet statistics on ``reading_id`` let that
   check skip nearly every file, because ids grow with arrival.
 - ``merge_incident_impact`` and ``merge_latest_readings`` rebuild only the
-  partitions a batch touches, from the stored partition plus the batch, and
-  replace those partitions with dynamic partition overwrite. The rebuilt
-  content is independent of how often the batch was merged, so merging a batch
-  again, or after a stop, gives the same table.
-
-The rebuilt partitions are first written to the shared checkpoint folder:
-this cuts their lineage to the table they are about to replace.
+  partitions a batch touches, from the stored partition plus the batch. The
+  rebuilt content is independent of how often the batch was merged, so merging
+  a batch again gives the same table.
+
+Partitions are replaced one after another, so a stop can leave some of them
+missing. Their whole new content is therefore written beside the table and
+noted first. The next merge finds a noted but unfinished replacement and
+completes it from that copy before it reads the table.
 """
 
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,17 +34,28 @@ from roadpulse.plans.outputs import IMPACT_PARTITIONS, READING_PARTITIONS
 from roadpulse.session import materialize
 
 PROGRESS_FOLDER = "_progress"
+REPLACEMENTS_FOLDER = "_replacements"
 LATEST_COLUMNS = ("reading_id", "link_id", "reading_time", "speed", "link_points")
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path and its file system (local, HDFS or an object store)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether ``path`` exists on its file system."""
+    hpath, fs = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds partitions or files of a table, not only logs and unfinished writes."""
+    hpath, fs = _file_system(spark, path)
+    return bool(fs.exists(hpath)) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(hpath))
+
+
 def _overwrite_partitions(df: DataFrame, path: str, partition_cols: tuple[str, ...]) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for."""
     (
@@ -53,6 +66,31 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_cols: tuple[str, .
     )
 
 
+def replace_partitions(df: DataFrame, path: str, partition_cols: tuple[str, ...]) -> None:
+    """Replace the partitions of ``path`` that ``df`` has rows for; ``finish_replacement`` completes it after a stop.
+
+    ``df`` may read the table itself: its rows are written out before any partition goes.
+    """
+    spark = df.sparkSession
+    number = max(time.time_ns(), 1 + max((mark or 0 for mark in _marks(spark, path))))
+    content = os.path.join(path, REPLACEMENTS_FOLDER, f"{number:020d}")
+    df.write.parquet(content)
+    _note(spark, path, number, "begun")
+    _overwrite_partitions(spark.read.schema(df.schema).parquet(content), path, partition_cols)
+    _note(spark, path, number, "done")
+    hpath, fs = _file_system(spark, content)
+    fs.delete(hpath, True)
+
+
+def finish_replacement(spark: SparkSession, path: str, partition_cols: tuple[str, ...]) -> None:
+    """Complete the replacement of partitions that an earlier run began and did not finish, if there is one."""
+    done, begun = _marks(spark, path)
+    if begun is not None and (done is None or begun > done):
+        content = spark.read.parquet(os.path.join(path, REPLACEMENTS_FOLDER, f"{begun:020d}"))
+        _overwrite_partitions(content, path, partition_cols)
+        _note(spark, path, begun, "done")
+
+
 # ---------------------------------------------------------------- appends
 
 
@@ -125,13 +163,13 @@ def merge_incident_impact(
     spark = raw_readings.sparkSession
     key = list(INCIDENT_KEY)
     batch = reports_in_period(new_reports_raw, settings.period).select(*key).distinct()
-    exists = path_exists(spark, table_path)
-    stored = spark.read.parquet(table_path) if exists else None
+    finish_replacement(spark, table_path, IMPACT_PARTITIONS)
+    stored = spark.read.parquet(table_path) if table_exists(spark, table_path) else None
     if stored is not None:
         known = stored.where(F.col("region_size") == 1000).select(*key)
         batch = batch.join(known, key, "left_anti")
     fresh = materialize(batch)
-    rows = materialize(stack_levels(impact_levels(raw_readings, None, settings, reports=fresh)))
+    rows = materialize(stack_levels(impact_levels(raw_readings, None, settings, reports=fresh), settings))
     years = rows.select("year").distinct()
     if rows.isEmpty():
         return []
@@ -139,7 +177,7 @@ def merge_incident_impact(
     if stored is not None:
         kept = stored.join(years, "year", "left_semi").join(fresh, key, "left_anti")
         content = kept.unionByName(rows)
-    _overwrite_partitions(materialize(content), table_path, IMPACT_PARTITIONS)
+    replace_partitions(content, table_path, IMPACT_PARTITIONS)
     return sorted(r["year"] for r in years.collect())
 
 
@@ -158,14 +196,15 @@ def merge_latest_readings(batch_raw: DataFrame, table_path: str) -> None:
     if batch.isEmpty():
         return
     merged = batch
-    if path_exists(spark, table_path):
+    finish_replacement(spark, table_path, READING_PARTITIONS)
+    if table_exists(spark, table_path):
         stored = spark.read.parquet(table_path)
         months = batch.select(*READING_PARTITIONS).distinct()
         both = stored.join(months, list(READING_PARTITIONS), "left_semi").unionByName(batch)
         row = F.struct(*LATEST_COLUMNS)
         keep = both.groupBy("link_id", "reading_time").agg(F.max_by(row, F.col("reading_id")).alias("r"))
         merged = keep.select("r.*").withColumns({"year": F.year("reading_time"), "month": F.month("reading_time")})
-    _overwrite_partitions(materialize(merged), table_path, READING_PARTITIONS)
+    replace_partitions(merged, table_path, READING_PARTITIONS)
 
 
 def read_latest_readings(spark: SparkSession, table_path: str) -> DataFrame:

@@ -45,7 +45,7 @@ from roadpulse.operators.spatial import (
     link_grid,
     link_vertices,
 )
-from roadpulse.plans.incremental import path_exists
+from roadpulse.plans.incremental import finish_replacement, path_exists, replace_partitions, table_exists
 from roadpulse.plans.outputs import IMPACT_PARTITIONS
 from roadpulse.session import materialize
 from roadpulse.streaming.feeds import BATCH_COLUMN, _trigger
@@ -159,7 +159,8 @@ def refresh_incident_impact(
     corner = grid_bounds(grid.vertices).first()
     origin = (corner["lat_min"], corner["lon_min"])
     previous = _stored_origin(spark, work_path, batch_id)
-    rebuild = previous is None or previous != origin or not path_exists(spark, result_path)
+    finish_replacement(spark, result_path, IMPACT_PARTITIONS)
+    rebuild = previous is None or previous != origin or not table_exists(spark, result_path)
 
     if rebuild:
         touched = reports_in_period(all_reports, settings.period).select(*key).distinct()
@@ -174,22 +175,17 @@ def refresh_incident_impact(
             settings,
         )
     touched = materialize(touched)
-    if not touched.isEmpty():
+    if rebuild or not touched.isEmpty():
         rows = stack_levels(impact_levels(all_readings, None, settings, reports=touched), settings)
-        rows = materialize(rows)
-        years = touched.select(F.year("crash_timestamp").alias("year")).distinct()
-        content = rows
-        if not rebuild:
+        if rebuild:
+            # Years without a row left must go too, so the whole table is replaced.
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy(*IMPACT_PARTITIONS).parquet(result_path)
+        else:
             stored = spark.read.parquet(result_path)
+            years = touched.select(F.year("crash_timestamp").alias("year")).distinct()
             kept = stored.join(years, "year", "left_semi").join(touched, key, "left_anti")
-            content = kept.unionByName(rows.select(*stored.columns))
-        (
-            materialize(content)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*IMPACT_PARTITIONS)
-            .parquet(result_path)
-        )
+            replace_partitions(kept.unionByName(rows.select(*stored.columns)), result_path, IMPACT_PARTITIONS)
     _store_origin(spark, work_path, batch_id, origin)
     return rebuild
 

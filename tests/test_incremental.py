@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import differences
 from roadpulse.operators.impact import impact_levels, stack_levels
 from roadpulse.operators.readings import latest_readings, prepare_readings
+from roadpulse.plans import incremental
 from roadpulse.plans.incremental import (
     append_new_readings,
     merge_incident_impact,
@@ -105,3 +107,44 @@ def test_impact_merge_rebuilds_only_changed_years(spark, data_dir, scratch):
                "speed_15min_after", "speed_1hr_after", "region_size", "year"]
     expected = _rows(stack_levels(impact_levels(readings, reports)), columns)
     assert differences(_rows(spark.read.parquet(table), columns), expected) == []
+
+
+def _stop_while_replacing(monkeypatch, keep):
+    """Make the next replacement of partitions stop after those that ``keep`` selects, as a killed run would."""
+    overwrite = incremental._overwrite_partitions
+
+    def stopped(df, path, partition_cols):
+        monkeypatch.setattr(incremental, "_overwrite_partitions", overwrite)
+        overwrite(df.where(keep), path, partition_cols)
+        raise InterruptedError
+
+    monkeypatch.setattr(incremental, "_overwrite_partitions", stopped)
+
+
+def test_stopped_merge_of_latest_readings_is_completed(spark, data_dir, scratch, monkeypatch):
+    raw = speed_readings(spark, os.path.join(data_dir, "odd"))
+    hi = raw.agg(F.max("reading_id")).first()[0]
+    first, second = _split(raw, "reading_id", [0, hi // 2, hi + 1])
+    table = os.path.join(scratch, "latest")
+    merge_latest_readings(first, table)
+    _stop_while_replacing(monkeypatch, "month % 2 = 0")
+    with pytest.raises(InterruptedError):
+        merge_latest_readings(second, table)
+    # The stop also hit between the removal of a month and the arrival of its new files.
+    last = latest_readings(second).agg(F.max("reading_time")).first()[0]
+    os.rename(os.path.join(table, f"year={last.year}", f"month={last.month}"), os.path.join(scratch, "gone"))
+    merge_latest_readings(second, table)
+    columns = ["reading_id", "link_id", "reading_time", "speed", "link_points"]
+    assert differences(_rows(read_latest_readings(spark, table), columns), _rows(latest_readings(raw), columns)) == []
+
+
+def test_stopped_impact_merge_is_completed(spark, data_dir, scratch, monkeypatch):
+    tables = os.path.join(data_dir, "sf0.001")
+    readings, reports = speed_readings(spark, tables), collision_reports(spark, tables)
+    table = os.path.join(scratch, "impact")
+    _stop_while_replacing(monkeypatch, "region_size > 500")
+    with pytest.raises(InterruptedError):
+        merge_incident_impact(readings, reports, table)
+    merge_incident_impact(readings, reports, table)
+    expected = stack_levels(impact_levels(readings, reports))
+    assert differences(_rows(spark.read.parquet(table), expected.columns), _rows(expected, expected.columns)) == []
