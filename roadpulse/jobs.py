@@ -14,8 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.config import ImpactSettings
-from roadpulse.operators import components, impact, impact_reports, incidents, logs, readings, spatial
-from roadpulse.plans.outputs import write_incident_impact, write_prepared_readings
+from roadpulse.operators import baseline, components, impact, impact_reports, incidents, logs, readings, spatial
+from roadpulse.plans.outputs import write_impact_from_prepared, write_incident_impact, write_prepared_readings
 from roadpulse.session import run_dir
 from roadpulse.sources.tables import (
     COLLISION_REPORTS,
@@ -205,7 +205,7 @@ def incident_link_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incident_reading_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _levels(spark, tables_dir).matches
+    return _levels(spark, tables_dir).matches.drop("reading_time")
 
 
 # ------------------------------------------------------------------ incident impact
@@ -229,6 +229,28 @@ def incident_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_incident_impact(_levels(spark, tables_dir), path).select(*IMPACT_OUTPUT_COLUMNS)
 
 
+def impact_from_prepared_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the prepared readings, then measure the impact on them, reading only the period's months."""
+    prepared = write_prepared_readings(speed_readings(spark, tables_dir), run_dir(spark, "prepared_readings"))
+    path = run_dir(spark, "incident_impact")
+    return write_impact_from_prepared(prepared, collision_reports(spark, tables_dir), path).select(*IMPACT_OUTPUT_COLUMNS)
+
+
+def link_speed_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    levels = _levels(spark, tables_dir)
+    return baseline.link_speed_baseline(readings_in_period(spark, tables_dir), levels.matches)
+
+
+def slowdown_against_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    levels = _levels(spark, tables_dir)
+    return baseline.slowdown_against_baseline(readings_in_period(spark, tables_dir), levels.matches)
+
+
+def impact_recovery_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    levels = _levels(spark, tables_dir)
+    return baseline.impact_recovery_curve(readings_in_period(spark, tables_dir), levels.matches)
+
+
 def impact_square_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return impact.square_cell_impact(speed_readings(spark, tables_dir), collision_reports(spark, tables_dir))
 

@@ -31,11 +31,11 @@ from roadpulse.operators.readings import readings_in_period
 from roadpulse.session import materialize
 from roadpulse.operators.spatial import (
     LinkGrid,
+    grid_of_readings,
     grid_origin,
     incident_cells,
     incident_link_pairs,
     link_geometry,
-    link_grid,
     link_vertices,
 )
 
@@ -78,14 +78,19 @@ def window_join(pairs: DataFrame, readings: DataFrame, settings: ImpactSettings
 
 
 def reading_matches(pairs: DataFrame, readings: DataFrame, settings: ImpactSettings = ImpactSettings()) -> DataFrame:
-    """Every reading of a nearby link inside an incident's window, with its signed minute offset."""
-    slim = readings.select("reading_id", "link_id", "reading_time", "speed")
+    """Every reading of a nearby link inside an incident's window, with its signed minute offset.
+
+    ``reading_id`` is passed on if the readings have one.
+    """
+    ids = [c for c in ("reading_id",) if c in readings.columns]
+    slim = readings.select(*ids, "link_id", "reading_time", "speed")
     joined = window_join(pairs, slim, settings)
     return joined.select(
         *INCIDENT_KEY,
         "cell_id_500",
         "link_id",
-        "reading_id",
+        *ids,
+        "reading_time",
         minutes_between("reading_time", "crash_timestamp").alias("minutes_offset"),
         "speed",
     )
@@ -145,12 +150,16 @@ def impact_levels(
     ``reports`` may replace the period's reports (for incremental runs); it
     needs the incident key columns.
     """
-    grid = link_grid(raw_readings, settings)
     if reports is None:
         reports = reports_in_period(raw_reports, settings.period)
+    return levels_of(readings_in_period(raw_readings, settings.period), reports, settings)
+
+
+def levels_of(readings: DataFrame, reports: DataFrame, settings: ImpactSettings = ImpactSettings()) -> ImpactLevels:
+    """Build every level from readings and reports that are already parsed and cut to the period."""
+    grid = grid_of_readings(readings, settings)
     cells = incident_cells(reports, grid, settings)
     pairs = incident_link_pairs(cells, grid.link_cells)
-    readings = readings_in_period(raw_readings, settings.period)
     matches = reading_matches(pairs, readings, settings)
     per_link = per_link_means(matches, settings)
     level_1km = rollup(per_link.withColumn("cell_id_1000", parent_cell("cell_id_500")), "cell_id_1000", settings)
@@ -245,6 +254,7 @@ def square_cell_impact(raw_readings: DataFrame, raw_reports: DataFrame, settings
     per_link = matches.groupBy(*INCIDENT_KEY, "link_id", "near_from").agg(
         *window_means("minutes_offset", F.col("speed"), settings.windows)
     )
+    per_link = materialize(per_link)
     outputs = [per_link.where(F.col("near_from") == levels[0][0]).select(*INCIDENT_KEY, *names, F.lit(levels[0][0]).alias("region_size"))]
     for size, _ in levels[1:]:
         level = per_link.where(F.col("near_from") <= size).groupBy(*INCIDENT_KEY).agg(*[F.avg(n).alias(n) for n in names])

@@ -18,6 +18,7 @@ from roadpulse.functions.text import (
     strip,
 )
 from roadpulse.operators.sequences import with_previous, with_running_max_before, with_running_sum
+from roadpulse.session import materialize
 
 # Descriptive columns that preparation drops; the analysis never reads them.
 PREPARE_DROPPED_COLUMNS = ("status", "owner", "transcom_id", "borough", "link_name")
@@ -70,6 +71,25 @@ def prepare_readings(raw: DataFrame) -> DataFrame:
     return df.withColumn("year", F.year("data_as_of")).withColumn("month", F.month("data_as_of"))
 
 
+def prepared_in_period(prepared: DataFrame, period: Period = Period()) -> DataFrame:
+    """``readings_in_period`` from stored prepared readings instead of the raw feed.
+
+    The cut on the partition keys leaves the files of all other months unread;
+    the cut on ``data_as_of`` reaches the Parquet reader. Works without a
+    ``reading_id``, which exports lack.
+    """
+    month_number = F.col("year") * 12 + F.col("month")
+    months = [t.year * 12 + t.month for t in (period.start, period.end)]
+    kept = prepared.where(month_number.between(*months)).where(in_period("data_as_of", period))
+    return kept.select(
+        *[c for c in ("reading_id",) if c in prepared.columns],
+        "link_id",
+        "link_points",
+        F.col("data_as_of").alias("reading_time"),
+        parse_decimal("speed").alias("speed"),
+    )
+
+
 def _bad_points(points) -> object:
     """True when a polyline is NULL, empty, or has a space-separated token that is not ``lat,lon``.
 
@@ -240,10 +260,11 @@ def reading_gaps(raw: DataFrame, period: Period = Period(), gap_minutes: float =
     """Stretches longer than ``gap_minutes`` between consecutive distinct reading times of a link.
 
     The previous time of each reading is found per (link, day) block and
-    stitched across blocks, so a hot link is processed by many tasks.
+    stitched across blocks, so a hot link is processed by many tasks. Both the
+    blocks and their summary read the distinct times, which are written once.
     """
     times = readings_in_period(raw, period).select("link_id", "reading_time").distinct()
-    times = times.withColumn("day", F.to_date("reading_time"))
+    times = materialize(times).withColumn("day", F.to_date("reading_time"))
     prev = with_previous(times, ["link_id"], "reading_time", "day", ["reading_time"], prefix="prev_")
     minutes = (F.unix_timestamp("reading_time") - F.unix_timestamp("prev_reading_time")) / 60.0
     gaps = prev.withColumn("gap_minutes", minutes).where(F.col("gap_minutes") > gap_minutes)
@@ -279,8 +300,9 @@ def congestion_episodes(raw: DataFrame, period: Period = Period(), threshold: fl
     (link, day) block and are stitched across blocks, so a long or hot link is
     not processed by one task.
     """
-    df = deduplicated_readings(raw).where(in_period("reading_time", period))
-    df = df.select("link_id", "reading_time", "speed").withColumn("day", F.to_date("reading_time"))
+    first = F.min_by("speed", "reading_id").alias("speed")
+    df = readings_in_period(raw, period).groupBy("link_id", "reading_time").agg(first)
+    df = materialize(df).withColumn("day", F.to_date("reading_time"))
     df = df.withColumn("low", F.coalesce(F.col("speed") < F.lit(threshold), F.lit(False)))
     prev = with_previous(df, ["link_id"], "reading_time", "day", ["reading_time", "low"], prefix="prev_")
     gap = (F.unix_timestamp("reading_time") - F.unix_timestamp("prev_reading_time")) / 60.0

@@ -85,13 +85,18 @@ class LinkGrid:
 
 
 def link_grid(raw_readings: DataFrame, settings: ImpactSettings = ImpactSettings()) -> LinkGrid:
-    """Place the period's link polylines on the grid.
+    """Place the link polylines of the raw feed's period on the grid."""
+    return grid_of_readings(readings_in_period(raw_readings, settings.period), settings)
+
+
+def grid_of_readings(readings: DataFrame, settings: ImpactSettings = ImpactSettings()) -> LinkGrid:
+    """Place the link polylines of the given readings on the grid.
 
     The distinct polylines are written to the shared checkpoint folder first:
     they are few (links times polyline versions) and feed both the grid origin
     and every link's cells, so the readings are scanned for them once.
     """
-    geometry = materialize(link_geometry(raw_readings, settings.period))
+    geometry = materialize(readings.select("link_id", "link_points").distinct())
     vertices = link_vertices(geometry)
     return LinkGrid(vertices=vertices, origin=grid_origin(vertices), grid=settings.grid)
 

@@ -16,11 +16,14 @@ few folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators.impact import ImpactLevels, stack_levels
-from roadpulse.operators.readings import prepare_readings
+from roadpulse.config import ImpactSettings
+from roadpulse.operators.impact import ImpactLevels, levels_of, stack_levels
+from roadpulse.operators.incidents import reports_in_period
+from roadpulse.operators.readings import prepare_readings, prepared_in_period
+from roadpulse.sources.tables import read_collision_csv, read_csv_with_header
 
 READING_PARTITIONS = ("year", "month")
 IMPACT_PARTITIONS = ("year", "region_size")
@@ -61,9 +64,40 @@ def write_prepared_readings(raw_readings: DataFrame, path: str) -> DataFrame:
     return write_partitioned(prepare_readings(raw_readings), path, READING_PARTITIONS)
 
 
-def write_incident_impact(levels: ImpactLevels, path: str, writers_per_partition: int = 16) -> DataFrame:
+def write_incident_impact(
+    levels: ImpactLevels, path: str, writers_per_partition: int = 16, settings: ImpactSettings = ImpactSettings()
+) -> DataFrame:
     """Replace ``path`` with the three impact levels, partitioned by crash year and region size."""
-    stacked = stack_levels(levels)
+    stacked = stack_levels(levels, settings)
     return write_partitioned(
         stacked, path, IMPACT_PARTITIONS, ["crash_timestamp", "latitude", "longitude"], writers_per_partition
     )
+
+
+def write_impact_from_prepared(
+    prepared: DataFrame, raw_reports: DataFrame, path: str, settings: ImpactSettings = ImpactSettings()
+) -> DataFrame:
+    """Replace ``path`` with the impact measured on stored prepared readings.
+
+    Only the months of the analysed period are read. The result is that of the
+    raw feed the readings were prepared from.
+    """
+    readings = prepared_in_period(prepared, settings.period)
+    levels = levels_of(readings, reports_in_period(raw_reports, settings.period), settings)
+    return write_incident_impact(levels, path, settings=settings)
+
+
+def write_impact_from_csv(
+    spark: SparkSession,
+    readings_csv: str,
+    reports_csv: str,
+    prepared_path: str,
+    impact_path: str,
+    settings: ImpactSettings = ImpactSettings(),
+) -> DataFrame:
+    """Run the whole analysis from its two CSV exports: prepare the readings, then measure the impact.
+
+    Replaces the prepared readings and the impact; returns the written impact.
+    """
+    prepared = write_prepared_readings(read_csv_with_header(spark, readings_csv), prepared_path)
+    return write_impact_from_prepared(prepared, read_collision_csv(spark, reports_csv), impact_path, settings)

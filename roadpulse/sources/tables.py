@@ -85,10 +85,12 @@ def read_csv_with_header(spark: SparkSession, path: str) -> DataFrame:
     Header names are converted to snake case so the result lines up with the
     Parquet tables (``DATA_AS_OF`` -> ``data_as_of``). Quotes inside values are
     doubled as in RFC 4180 exports, so backslashes in encoded polylines stay
-    literal. CSV has no empty text distinct from a missing value: both load as
-    NULL, which the parsers treat alike.
+    literal, and values may hold line breaks. CSV has no empty text distinct
+    from a missing value: both load as NULL, which the parsers treat alike.
+    Every file is read by one task, as gzip files are anyway; an export of many
+    files is read in parallel.
     """
-    df = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
+    df = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
     return df.toDF(*[snake_case(c) for c in df.columns])
 
 
@@ -106,6 +108,7 @@ def read_collision_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("header", True)
         .option("enforceSchema", True)
         .option("escape", '"')
+        .option("multiLine", True)
         .schema(collision_csv_schema())
         .csv(path)
     )

@@ -8,7 +8,7 @@ import pytest
 
 from compare import differences, duck_rows
 from roadpulse import jobs
-from roadpulse.operators import impact_sql, incidents_sql, logs_sql, readings_sql
+from roadpulse.operators import baseline_sql, impact_sql, incidents_sql, logs_sql, readings_sql
 
 CASES = {
     "readings_in_period": (jobs.readings_in_period, readings_sql.READINGS_IN_PERIOD),
@@ -46,6 +46,10 @@ CASES = {
     "impact_rollup_1km": (jobs.impact_rollup_1km, impact_sql.IMPACT_ROLLUP_1KM),
     "impact_rollup_2km": (jobs.impact_rollup_2km, impact_sql.IMPACT_ROLLUP_2KM),
     "incident_impact": (jobs.incident_impact, impact_sql.INCIDENT_IMPACT),
+    "impact_from_prepared_readings": (jobs.impact_from_prepared_readings, impact_sql.INCIDENT_IMPACT),
+    "link_speed_baseline": (jobs.link_speed_baseline, baseline_sql.LINK_SPEED_BASELINE),
+    "slowdown_against_baseline": (jobs.slowdown_against_baseline, baseline_sql.SLOWDOWN_AGAINST_BASELINE),
+    "impact_recovery_curve": (jobs.impact_recovery_curve, baseline_sql.IMPACT_RECOVERY_CURVE),
     "impact_square_cells": (jobs.impact_square_cells, impact_sql.IMPACT_SQUARE_CELLS),
     "incidents_per_cell": (jobs.incidents_per_cell, impact_sql.INCIDENTS_PER_CELL),
     "unmatched_incidents": (jobs.unmatched_incidents, impact_sql.UNMATCHED_INCIDENTS),
