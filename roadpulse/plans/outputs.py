@@ -9,9 +9,8 @@ Prepared readings are written without a shuffle: the feed arrives roughly in
 time order, so each input split already falls into one or two months and the
 writer's local sort by partition keys keeps the file count low. Impact rows
 come out of an aggregation hashed on the incident, which scatters every year
-over every task; they are regrouped by partition keys plus a hash of the
-incident first, so a busy year is still written by many tasks, each writing
-few folders.
+over every task; they are regrouped by partition keys first, and adaptive
+execution splits a busy year over as many tasks as its bytes call for.
 """
 
 from __future__ import annotations
@@ -29,29 +28,22 @@ READING_PARTITIONS = ("year", "month")
 IMPACT_PARTITIONS = ("year", "region_size")
 
 
-def _spread(df: DataFrame, partition_cols: tuple[str, ...], salt_cols: list[str], writers_per_partition: int) -> DataFrame:
-    """Cluster rows by output partition, split each partition over ``writers_per_partition`` tasks."""
-    salt = F.pmod(F.xxhash64(*salt_cols), F.lit(writers_per_partition))
-    return df.repartition(*[F.col(c) for c in partition_cols], salt)
-
-
 def write_partitioned(
     df: DataFrame,
     path: str,
     partition_cols: tuple[str, ...],
-    salt_cols: list[str] | None = None,
-    writers_per_partition: int = 16,
+    regroup: bool = False,
 ) -> DataFrame:
     """Replace ``path`` with ``df`` as Parquet partitioned by ``partition_cols``; returns the written table.
 
     NULL keys get their own folder. An empty table is read back as empty.
 
-    With ``salt_cols`` the rows are first regrouped by partition keys and a hash
-    of those columns; without, they are written as they are partitioned.
+    With ``regroup`` the rows are first gathered by partition keys; adaptive
+    execution splits large partitions over tasks by the bytes it measures.
+    Without, they are written as they are partitioned.
     """
-    if salt_cols:
-        df = _spread(df, partition_cols, salt_cols, writers_per_partition)
-    df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+    written = df.hint("rebalance", *[F.col(c) for c in partition_cols]) if regroup else df
+    written.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -64,14 +56,9 @@ def write_prepared_readings(raw_readings: DataFrame, path: str) -> DataFrame:
     return write_partitioned(prepare_readings(raw_readings), path, READING_PARTITIONS)
 
 
-def write_incident_impact(
-    levels: ImpactLevels, path: str, writers_per_partition: int = 16, settings: ImpactSettings = ImpactSettings()
-) -> DataFrame:
+def write_incident_impact(levels: ImpactLevels, path: str, settings: ImpactSettings = ImpactSettings()) -> DataFrame:
     """Replace ``path`` with the three impact levels, partitioned by crash year and region size."""
-    stacked = stack_levels(levels, settings)
-    return write_partitioned(
-        stacked, path, IMPACT_PARTITIONS, ["crash_timestamp", "latitude", "longitude"], writers_per_partition
-    )
+    return write_partitioned(stack_levels(levels, settings), path, IMPACT_PARTITIONS, regroup=True)
 
 
 def write_impact_from_prepared(
@@ -84,7 +71,7 @@ def write_impact_from_prepared(
     """
     readings = prepared_in_period(prepared, settings.period)
     levels = levels_of(readings, reports_in_period(raw_reports, settings.period), settings)
-    return write_incident_impact(levels, path, settings=settings)
+    return write_incident_impact(levels, path, settings)
 
 
 def write_impact_from_csv(
