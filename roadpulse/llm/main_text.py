@@ -1,11 +1,13 @@
 """Main text of web pages: text-to-tag ratio per line, smoothed and clustered.
 
 A streaming parser turns the page into lines, one per block element. Each line
-has its text and the number of tags in it. The ratio of characters to tags is
-high in prose and low in menus and lists of links. Smoothed with a Gaussian
-over neighbouring lines and cut at a threshold, it marks the lines of prose;
-the regions (articles or other containers) that hold such lines are the
-content, with their short lines and headings.
+has its text and the number of tags in it. The ratio of characters outside
+links to tags is high in prose and low in menus and lists of links. Its
+logarithm, smoothed with a Gaussian over neighbouring lines and compared with
+the median of the higher lines, marks the lines of prose, however long a
+single one is. Articles and the regions (other containers) that hold such
+lines are the content, with their short lines and headings and all regions
+inside them but lists of links.
 
 Elements whose name, role or class says that they are not content (navigation,
 footers, adverts, forms, comments, ...) never become lines.
@@ -16,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,9 @@ from roadpulse.llm.word_hashes import text_slices
 
 SMOOTHING = 1.5
 LEAST_SHARE = 0.25
+#: A list of links has at least so many, and at least this share of its characters in them.
+LEAST_LINKS = 3
+LINKED_SHARE = 0.8
 
 #: Elements whose content is never text of the page.
 _SILENT = frozenset("script style noscript template head title svg math iframe object canvas audio video select textarea".split())
@@ -44,22 +50,31 @@ _MARKS = re.compile(
 )
 
 
+class _Line(NamedTuple):
+    text: str
+    tags: int
+    links: int
+    linked: int
+    region: int
+    in_article: bool
+
+
 class _Lines(HTMLParser):
-    """Collects ``(text, tags, region, in an article)`` per line."""
+    """Collects the lines, and the tag and enclosing region of each region."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.lines: list[_Line] = []
         self.text: list[str] = []
-        self.tags = 0
+        self.tags, self.links, self.linked, self.in_link = 0, 0, 0, False
         self.skipped, self.depth = "", 0
-        self.regions, self.opened, self.articles = [("", 0)], 0, 0
+        self.regions, self.opened, self.articles = [("", 0)], [("", 0)], 0
 
     def _break(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.regions[-1][1], self.articles > 0))
-            self.tags = 0
+            self.lines.append(_Line(text, self.tags, self.links, self.linked, self.regions[-1][1], self.articles > 0))
+            self.tags, self.links, self.linked = 0, 0, 0
         self.text.clear()
 
     def _is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -81,9 +96,12 @@ class _Lines(HTMLParser):
             self.skipped, self.depth = tag, 1
             return
         self.tags += 1
+        if tag == "a":
+            self.in_link = any(name == "href" for name, _ in attrs)
+            self.links += self.in_link
         if tag in _REGIONS:
-            self.opened += 1
-            self.regions.append((tag, self.opened))
+            self.opened.append((tag, self.regions[-1][1]))
+            self.regions.append((tag, len(self.opened) - 1))
             self.articles += tag in ("article", "main")
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -98,6 +116,8 @@ class _Lines(HTMLParser):
             return
         if tag not in _INLINE:
             self._break()
+        if tag == "a" or tag not in _INLINE:  # a link that was never closed ends with its block
+            self.in_link = False
         if tag in _REGIONS and any(name == tag for name, _ in self.regions):
             while True:
                 name, _ = self.regions.pop()
@@ -108,6 +128,8 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.skipped:
             self.text.append(data)
+            if self.in_link:
+                self.linked += len(" ".join(data.split()))
 
 
 def _smoothed(ratios: np.ndarray) -> np.ndarray:
@@ -116,10 +138,33 @@ def _smoothed(ratios: np.ndarray) -> np.ndarray:
     return np.convolve(np.pad(ratios, reach, mode="edge"), kernel / kernel.sum(), mode="valid")
 
 
+def _content(lines: list[_Line], regions: list[tuple[str, int]]) -> list[bool]:
+    """Whether each region, given by its tag and the region around it, is content."""
+    alone = np.log1p([(len(line.text) - line.linked) / (1 + line.tags) for line in lines])
+    smooth = _smoothed(alone)
+    least = np.median(smooth[smooth >= smooth.max() / 2]) + np.log(LEAST_SHARE)
+    has_prose, sums = [False] * len(regions), [[0, 0, 0, 0] for _ in regions]
+    for line, prose, high in zip(lines, ((smooth >= least) | (alone == alone.max())).tolist(), (alone >= least).tolist()):
+        of = sums[line.region]
+        sums[line.region] = [of[0] + len(line.text), of[1] + line.linked, of[2] + line.links, of[3] + high]
+        has_prose[line.region] |= prose
+    for region in range(len(regions) - 1, 0, -1):
+        outer = regions[region][1]
+        sums[outer] = [a + b for a, b in zip(sums[outer], sums[region])]
+    content, listed = [has_prose[0]], [False]
+    for (tag, outer), (size, linked, links, high), prose in zip(regions[1:], sums[1:], has_prose[1:]):
+        is_list = tag in ("div", "section") and not high and links >= LEAST_LINKS and linked >= LINKED_SHARE * size
+        listed.append(listed[outer] or is_list)
+        inside = content[outer] and regions[outer][0] not in ("", "body")
+        content.append(not listed[-1] and (prose or inside or tag in ("article", "main")))
+    return content
+
+
 def main_text(html: str | None) -> str:
     """The page's main text: lines in page order, joined by a space; empty if there is none.
 
-    On a page that marks its article, lines outside it do not compete.
+    On a page that marks its article, all of it is taken but furniture and lists
+    of links, and nothing outside it.
     Character references are decoded. A page cut off anywhere is read as far
     as it goes.
     """
@@ -127,13 +172,11 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser._break()
-    marked = [line for line in parser.lines if line[3]]
-    lines = marked or parser.lines
+    lines = [line for line in parser.lines if line.in_article] or parser.lines
     if not lines:
         return ""
-    smooth = _smoothed(np.array([len(text) / (1 + tags) for text, tags, _, _ in lines]))
-    content = {region for (_, _, region, _), ratio in zip(lines, smooth) if ratio >= LEAST_SHARE * smooth.max()}
-    return " ".join(text for text, _, region, _ in lines if region in content)
+    content = _content(lines, parser.opened)
+    return " ".join(line.text for line in lines if content[line.region])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -27,6 +27,14 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+def test_long_paragraph_hides_no_other_text():
+    first, section, cells = PROSE * 60, f"<h2>Next</h2><p>{PROSE * 2}</p>" * 8, "<table><tr><td>Year</td><td>12</td></tr></table>"
+    links = "<div>More<a href=1>Another page</a><a href=2>One more page</a><a href=3>The last page</a></div>"
+    expected = " ".join([first.strip(), *["Next", (PROSE * 2).strip()] * 8])
+    assert main_text(f"<article><p>{first}</p><section>{section}</section>{cells}{links}</article>") == f"{expected} Year 12"
+    assert main_text(f"<div><p>{first}</p></div><div>{section}</div>{links}") == expected
+
+
 def test_nearest_equals_full_scan(spark):
     values = np.random.default_rng(3).normal(size=(300, 6)).astype(np.float32).round(1)
     values[200:] = values[100:200]
