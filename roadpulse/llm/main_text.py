@@ -10,7 +10,8 @@ lines are the content, with their short lines and headings and all regions
 inside them but lists of links.
 
 Elements whose name, role or class says that they are not content (navigation,
-footers, adverts, forms, comments, ...) never become lines.
+footers, adverts, forms, comments, ...) never become lines. A class that only
+contains such a word, like has-sidebar, says nothing: the text decides.
 """
 
 from __future__ import annotations
@@ -41,13 +42,15 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _REGIONS = frozenset("article main section div td body".split())
-#: Words in class, id or role that mark page furniture.
-_MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|banners?|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|"
+#: Words that mark page furniture, and words that only say where it is or what it is made of.
+_MARK = (
+    r"(?:ads?|adverts?|advertisements?|banners?|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|"
     r"header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|promotions?|related|replies|"
-    r"search|share|sharing|sidebar|signup|skip|social|sponsor(?:ed)?|subscribe|toolbar|widgets?)(?:$|[\s_-])",
-    re.IGNORECASE,
+    r"search|share|sharing|sidebar|signup|skip|social|sponsor(?:ed)?|subscribe|toolbar|widgets?)"
 )
+_PLACE = r"(?:site|main|global|top|bottom|primary|secondary|area|bar|block|box|buttons?|form|icons?|items?|links?|lists?|posts?|section|slot|unit|\d+)"
+#: A whole class, id or role of such words. Others, as in has-sidebar or related-work, may name a layout or a topic.
+_MARKS = re.compile(rf"(?<!\S)(?:{_PLACE}[_-]+)*{_MARK}(?:[_-]+(?:{_MARK}|{_PLACE}))*(?!\S)", re.IGNORECASE)
 
 
 class _Line(NamedTuple):
@@ -81,7 +84,9 @@ class _Lines(HTMLParser):
         if tag in _SILENT or tag in _FURNITURE or (tag == "header" and not self.articles):
             return True
         named = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
-        return bool(named) and tag not in ("html", "body", "article", "main") and bool(_MARKS.search(named))
+        if not named or tag in ("html", "body", "article", "main"):
+            return False
+        return any(not self.articles or found[0].lower() != "header" for found in _MARKS.finditer(named))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped:

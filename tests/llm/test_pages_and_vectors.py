@@ -35,6 +35,19 @@ def test_long_paragraph_hides_no_other_text():
     assert main_text(f"<div><p>{first}</p></div><div>{section}</div>{links}") == expected
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        (f"<div id='content-sidebar-wrap'><p>{PROSE}</p></div>", PROSE.strip()),
+        (f"<div class='page has-sidebar'><p>{PROSE}</p><div class='site-footer'>{PROSE}</div></div>", PROSE.strip()),
+        (f"<article><div class='article-header'><h1>T</h1></div><section id='related-work'><p>{PROSE}</section></article>", f"T {PROSE.strip()}"),
+        (f"<article><div class='header'><h1>T</h1></div><p>{PROSE}<div class='header comment-list'>{PROSE}</div></article>", f"T {PROSE.strip()}"),
+    ],
+)
+def test_only_whole_names_mark_furniture(html, text):
+    assert main_text(html) == text
+
+
 def test_nearest_equals_full_scan(spark):
     values = np.random.default_rng(3).normal(size=(300, 6)).astype(np.float32).round(1)
     values[200:] = values[100:200]
