@@ -1,12 +1,14 @@
-"""Quality rules: counts that mark broken text, and a likelihood ratio of word shapes.
+"""Quality rules: counts that mark broken text, and a likelihood ratio of words and their shapes.
 
 The method's verdict compares two multinomials over hashed n-grams: one of
 documents trusted as good, one of the whole corpus. A document's score is the
-mean log-likelihood ratio over its n-grams. The n-grams are pairs of
-neighbouring word shapes: runs of lower-case letters become ``a``, of capitals
-``A``, of digits ``0``, and everything else stays. Shapes are few, so a word
-never seen before is judged as surely as a common one, and markup, tables and
-shouting stand out.
+log-likelihood ratio of its n-grams, per word. Each word gives three of them:
+
+- the lower-cased word and its pair with the next one, which tell spam, keyword
+  lists and boilerplate from trusted prose;
+- the pair of their shapes: runs of lower-case letters become ``a``, of
+  capitals ``A``, of digits ``0``, and everything else stays. Shapes are few,
+  so markup, tables and shouting stand out even in words never seen before.
 
 Everything is DataFrame expressions, evaluated in one pass per document.
 """
@@ -18,7 +20,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 4096
+SHAPE_BUCKETS = 4096
+WORD_BUCKETS = 16384
+BUCKETS = SHAPE_BUCKETS + WORD_BUCKETS
 LEAST_SCORE = -1.0
 
 _BLANKS = "\t\n\x0b\x0c\r"
@@ -45,18 +49,24 @@ def word_shapes(text: Column) -> Column:
 
 
 def _with_buckets(docs: DataFrame) -> DataFrame:
-    """Add ``_grams``: the hash bucket of each pair of neighbouring word shapes."""
-    docs = docs.withColumn("_shapes", word_shapes(F.col("text")))
-    bucket = lambda shape, i: F.pmod(F.hash(shape, F.get("_shapes", i + 1)), F.lit(BUCKETS))
-    return docs.withColumn("_grams", F.transform("_shapes", bucket)).drop("_shapes")
+    """Add ``_grams``: the hash buckets of each word, each pair of neighbouring words and each pair of their shapes."""
+    words = _split(_without(F.lower(F.coalesce("text", F.lit(""))), _BLANKS, " "))
+    docs = docs.withColumns({"_shapes": word_shapes(F.col("text")), "_hashes": F.transform(words, lambda word: F.hash(word))})
+    shapes = F.transform("_shapes", lambda shape, i: F.pmod(F.hash(shape, F.get("_shapes", i + 1)), F.lit(SHAPE_BUCKETS)))
+    of_words = lambda hashed: F.pmod(hashed, F.lit(WORD_BUCKETS)) + SHAPE_BUCKETS
+    single = F.transform("_hashes", of_words)
+    pairs = F.transform("_hashes", lambda word, i: of_words(F.hash(word, F.get("_hashes", i + 1))))
+    return docs.withColumn("_grams", F.concat(shapes, single, pairs)).drop("_shapes", "_hashes")
 
 
-def shape_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
+def gram_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Log-likelihood ratio of each bucket between the trusted documents and all documents.
 
     ``trusted`` holds the ``doc_id`` of documents known to be good. The list
-    has ``BUCKETS`` entries whatever the corpus holds. Without trusted
-    documents all weights are 0, so the score rejects nothing.
+    has ``BUCKETS`` entries whatever the corpus holds. One is added to each
+    count after the corpus is scaled to the size of the trusted documents, so
+    n-grams too rare to judge weigh about 0. Without trusted documents all
+    weights are 0, so the score rejects nothing.
     """
     good = trusted.select("doc_id").distinct().withColumn("_good", F.lit(1))
     grams = _with_buckets(docs.select("doc_id", "text")).drop("text").join(good, "doc_id", "left")
@@ -66,8 +76,8 @@ def shape_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     every, good_ones = sum(n for n, _ in found.values()), sum(g for _, g in found.values())
     if not good_ones:
         return [0.0] * BUCKETS
-    scale = math.log((every + BUCKETS) / (good_ones + BUCKETS))
-    return [scale + math.log((found.get(b, (0, 0))[1] + 1) / (found.get(b, (0, 0))[0] + 1)) for b in range(BUCKETS)]
+    share = good_ones / every
+    return [math.log((good + 1) / (share * n + 1)) for n, good in (found.get(b, (0, 0)) for b in range(BUCKETS))]
 
 
 def _repeated_words(docs: DataFrame) -> DataFrame:
@@ -92,12 +102,13 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, least_score: float = LEAS
 
     ``base_failed``: fewer than 50 words, or more than half of the words lie in
     repeated 3-word windows. ``kept``: not ``base_failed`` and a score of at
-    least ``least_score``, the mean log-likelihood ratio per n-gram. A null
+    least ``least_score``, the log-likelihood ratio per word. A null
     text has no words. Each row is judged by its text alone, so repeated rows
     and ids get equal verdicts. Columns of ``docs`` named like the added ones
     are replaced; all others stay.
     """
-    weights = F.lit(shape_weights(docs, trusted))
+    # one literal text: a literal array would be an expression for each bucket
+    weights = F.split(F.lit(",".join(map(repr, gram_weights(docs, trusted)))), ",").cast("array<double>")
     docs = docs.withColumn("_text", F.coalesce("text", F.lit("")))
     docs = docs.withColumn("_spaced", _without(F.col("_text"), _BLANKS, " ")).withColumn("_words", _split(F.col("_spaced")))
     lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -113,5 +124,5 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, least_score: float = LEAS
     docs = _with_buckets(_repeated_words(docs.drop("_text", "_spaced", "_lines"))).drop("_words")
     total = F.aggregate("_grams", F.lit(0.0), lambda sum_, b: sum_ + F.get(weights, b))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    docs = docs.withColumn("score", F.coalesce(F.try_divide(total, F.size("_grams")), F.lit(0.0))).drop("_grams")
+    docs = docs.withColumn("score", F.coalesce(F.try_divide(total, F.col("n_words")), F.lit(0.0))).drop("_grams")
     return docs.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= least_score))

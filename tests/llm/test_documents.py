@@ -50,6 +50,17 @@ def test_quality_counts(docs, rows, spark):
     assert all(got[i].kept for i in range(1, 41))
 
 
+def test_quality_tells_plain_words_apart(spark):
+    """Prose and keyword lists are made up for the test, all in lower-case words without marks."""
+    pick = random.Random(7)
+    prose = "the river ran past old houses and people walked along it in evening light while boats came home".split()
+    spam = "cheap pills casino bonus free loans click winner deal offer discount credit rates best online buy now".split()
+    texts = [(i, " ".join(pick.choices(spam if i % 4 == 0 else prose, k=120))) for i in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    judged = quality.judge_quality(docs, docs.where("doc_id < 100 and doc_id % 4 != 0").select("doc_id")).collect()
+    assert all(r.kept == (r.doc_id % 4 != 0) for r in judged)
+
+
 def test_mix_reaches_targets(docs, rows):
     mixed = mixing.mix_sources(docs).collect()
     by_source: dict = {}
