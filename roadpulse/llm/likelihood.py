@@ -20,6 +20,7 @@ fixed size. All other words are joined with the full vocabulary by hash.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -31,9 +32,9 @@ from roadpulse.llm.intermediates import written
 from roadpulse.llm.word_hashes import HashIndex, mix, split_words, text_slices
 
 FREQUENT_WORDS = 500_000
-FITTING_ROUNDS = 2
-LONGEST_PIECE = 12
-LONGEST_WORD = 64
+FITTING_ROUNDS = 3
+#: Longer words go through the lattice one at a time.
+SHORT_WORD = 64
 COUNT_BYTES = 16 << 20
 
 _BYTE = np.uint64(0x100000001B3)
@@ -47,7 +48,16 @@ def vocabulary_pieces(vocabulary: str) -> list[tuple[bytes, bool]]:
     spelled = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in shown)}
     suffix = model["end_of_word_suffix"]
     pieces = [(name.removesuffix(suffix), name.endswith(suffix)) for name in model["vocab"]]
-    return [(bytes(spelled[c] for c in name), final) for name, final in pieces if 0 < len(name) <= LONGEST_PIECE]
+    return [(bytes(spelled[c] for c in name), final) for name, final in pieces if name]
+
+
+def _path_sums(starts: np.ndarray, ends: np.ndarray, scores: np.ndarray, size: int) -> np.ndarray:
+    """Logarithm of the summed weights of all paths from place 0 to each place up to ``size``."""
+    order, sums = np.argsort(ends, kind="stable"), [0.0] + [-math.inf] * size
+    for start, end, score in zip(starts[order].tolist(), ends[order].tolist(), scores[order].tolist()):
+        less, more = sorted((sums[start] + score, sums[end]))
+        sums[end] = more + math.log1p(math.exp(less - more)) if less > -math.inf else more
+    return np.array(sums)
 
 
 class PieceLattice:
@@ -62,15 +72,19 @@ class PieceLattice:
                 key = (key * int(_BYTE) + byte + 1) & 0xFFFFFFFFFFFFFFFF
             keys[k] = (key + final * int(_FINAL)) & 0xFFFFFFFFFFFFFFFF
         self.index = HashIndex(mix(keys))
+        self.lengths = frozenset(len(piece) for piece, _ in pieces)
+        self.longest = max(self.lengths, default=0)
 
     def _edges(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """(start, end, words that have a piece there, the pieces) for words of one length, by end and then start."""
         length = words.shape[1]
         for end in range(1, length + 1):
             key, power = np.zeros(len(words), np.uint64), np.ones(1, np.uint64)
-            for start in range(end - 1, max(-1, end - 1 - LONGEST_PIECE), -1):
+            for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
                 key = key + (words[:, start].astype(np.uint64) + np.uint64(1)) * power
                 power = power * _BYTE
+                if end - start not in self.lengths:
+                    continue
                 piece = self.index.find(mix(key + _FINAL if end == length else key))
                 there = np.flatnonzero(piece >= 0)
                 if len(there):
@@ -83,12 +97,35 @@ class PieceLattice:
             forward[end, there] = np.logaddexp(forward[end, there], forward[start, there] + self.scores[piece])
         return forward
 
+    def _long_edges(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts, ends and pieces of all edges of one word, found for all places of the word at once."""
+        values, key, found = word.astype(np.uint64) + np.uint64(1), np.zeros(len(word), np.uint64), []
+        for length in range(1, min(self.longest, len(word)) + 1):
+            key = key[: len(word) - length + 1] * _BYTE + values[length - 1 :]
+            if length in self.lengths:
+                piece = self.index.find(mix(np.append(key[:-1], key[-1:] + _FINAL)))
+                start = np.flatnonzero(piece >= 0)
+                found.append((start, start + length, piece[start]))
+        starts, ends, pieces = (np.concatenate(part) for part in zip(*found))
+        return starts, ends, pieces
+
+    def _long_uses(self, word: np.ndarray) -> np.ndarray:
+        starts, ends, pieces = self._long_edges(word)
+        scores, size = self.scores[pieces], len(word)
+        forward, backward = _path_sums(starts, ends, scores, size), _path_sums(size - ends, size - starts, scores, size)[::-1]
+        return np.bincount(pieces, np.exp(forward[starts] + scores + backward[ends] - forward[-1]), len(self.scores))
+
     def log_probability(self, words: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each word; ``words`` is a matrix of bytes."""
+        if words.shape[1] > SHORT_WORD:
+            edges = (self._long_edges(word) for word in words)
+            return np.array([_path_sums(starts, ends, self.scores[pieces], words.shape[1])[-1] for starts, ends, pieces in edges])
         return self._forward(words, self._edges(words))[-1]
 
     def expected_uses(self, words: np.ndarray) -> np.ndarray:
         """How often each piece is used in the words, averaged over their segmentations."""
+        if words.shape[1] > SHORT_WORD:
+            return sum(self._long_uses(word) for word in words)
         edges, uses = list(self._edges(words)), np.zeros(len(self.scores))
         forward = self._forward(words, edges)
         backward = np.full_like(forward, -np.inf)
@@ -101,22 +138,14 @@ class PieceLattice:
 
 
 def _by_length(spelled: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Words of each length as (their places, a matrix of bytes), at most 2^14 at a time.
-
-    A longer word than ``LONGEST_WORD`` comes in stretches of that length.
-    """
+    """Words of each length as (their places, a matrix of bytes), at most 2^14 words and about 1 MB at a time."""
     offsets = np.frombuffer(spelled.buffers()[1], np.int32)[spelled.offset : spelled.offset + len(spelled) + 1].astype(np.int64)
     data, lengths = np.frombuffer(spelled.buffers()[2], np.uint8), np.diff(offsets)
-    begins, places = offsets[:-1], np.arange(len(spelled))
-    while len(places):
-        stretch = np.minimum(lengths, LONGEST_WORD)
-        for length in np.unique(stretch):
-            of_length = np.flatnonzero(stretch == length)
-            for at in range(0, len(of_length), 1 << 14):
-                some = of_length[at : at + (1 << 14)]
-                yield places[some], data[begins[some][:, None] + np.arange(length)]
-        more = lengths > LONGEST_WORD
-        begins, lengths, places = begins[more] + LONGEST_WORD, lengths[more] - LONGEST_WORD, places[more]
+    for length in np.unique(lengths):
+        of_length, step = np.flatnonzero(lengths == length), min(1 << 14, max(1, (1 << 20) // max(1, length)))
+        for at in range(0, len(of_length), step):
+            places = of_length[at : at + step]
+            yield places, data[offsets[places][:, None] + np.arange(length)]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

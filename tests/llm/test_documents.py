@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import re
 import random
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -145,6 +147,21 @@ def test_subword_lattice_adds_up_all_segmentations():
     assert np.exp(lattice.log_probability(word)[0]) == pytest.approx(start * (inner[b"a"] * final[b"b"] + final[b"ab"]))
 
 
+def test_long_words_and_pieces_are_spelled_whole(vocabulary_path):
+    vocabulary = word_pieces.read_vocabulary(vocabulary_path)
+    assert len(likelihood.vocabulary_pieces(vocabulary)) == len(json.loads(vocabulary)["model"]["vocab"])
+    pieces = [(b"a", False), (b"a" * 13, False), (b"a", True), (b"a" * 70, True)]
+    chance, sums = np.array([0.4, 0.2, 0.3, 0.1]), [1.0]
+    for end in range(1, 100):
+        sums.append(0.4 * sums[end - 1] + (0.2 * sums[end - 13] if end >= 13 else 0))
+    lattice = likelihood.PieceLattice(pieces, np.log(chance))
+    for size in (20, 64, 65, 100):
+        [(_, word)] = likelihood._by_length(pa.array([b"a" * size]))
+        expected = 0.3 * sums[size - 1] + (0.1 * sums[size - 70] if size >= 70 else 0)
+        assert np.exp(lattice.log_probability(word)[0]) == pytest.approx(expected)
+        assert lattice.expected_uses(word) @ [1, 13, 1, 70] == pytest.approx(size)
+
+
 def test_empty_tables(no_docs, vocabulary_path, scratch):
     vocabulary = word_pieces.read_vocabulary(vocabulary_path)
     labels = no_docs.select("doc_id", F.lit(1).alias("toxic"))
