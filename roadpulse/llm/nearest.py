@@ -45,8 +45,10 @@ def _scaled(vectors: pa.Array, scale: int, width: int | None = None) -> np.ndarr
 
 
 def _best(ids: np.ndarray, queries: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Places of the k best entries of each query: higher scores first, then smaller ids."""
+    """Places of the k best entries of each query, repeated ones once: higher scores first, then smaller ids."""
     order = np.lexsort((ids, -scores, queries))
+    again = np.logical_and.reduce([part[order[1:]] == part[order[:-1]] for part in (ids, scores, queries)])
+    order = np.concatenate([order[:1], order[1:][~again]])
     firsts = np.searchsorted(queries[order], queries[order])
     return order[np.arange(len(order)) - firsts < k]
 
@@ -61,8 +63,10 @@ def _local_lists(query_ids: np.ndarray, wanted: np.ndarray, cutoffs: np.ndarray,
             ids, rows = batch["vec_id"].to_numpy(), _scaled(batch["embedding"], scale, wanted.shape[1])
             scores = wanted @ rows.T
             least = cutoffs
-            if len(ids) > k:  # a vector below the k-th of its batch cannot be among the k best
-                least = np.maximum(cutoffs, np.partition(scores, -k - 1, axis=1)[:, -k - 1])
+            _, distinct = np.unique(ids, return_index=True)
+            if len(distinct) > k:  # a vector below the k-th of its batch cannot be among the k best
+                once = scores if len(distinct) == len(ids) else scores[:, distinct]
+                least = np.maximum(cutoffs, np.partition(once, -k - 1, axis=1)[:, -k - 1])
             slack = 1e-12 * np.abs(least, where=np.isfinite(least), out=np.zeros(len(least))) + 0.5
             query, row = np.nonzero((scores >= (least - slack)[:, None]) & (query_ids[:, None] != ids[None, :]))
             exact = np.einsum("ij,ij->i", wanted[query].astype(np.int64), rows[row].astype(np.int64))

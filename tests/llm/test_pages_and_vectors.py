@@ -61,3 +61,10 @@ def test_nearest_equals_full_scan(spark):
         expected |= {(q, k + 1, int(i), int(scores[i])) for k, i in enumerate(order)}
     assert {tuple(r) for r in nearest(vectors, vectors.where("vec_id % 50 = 0")).collect()} == expected
     assert nearest(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_repeated_vectors_hide_no_neighbours(spark):
+    rows = [(0, [1.0]), *[(1, [9.0])] * 20, *[(i, [float(10 - i)]) for i in range(2, 9)]]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(1)
+    found = nearest(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 3, 4, 5]
