@@ -242,7 +242,7 @@ def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     frequent = docs.sparkSession.sparkContext.broadcast((top["hash"].to_numpy().view(np.uint64), known, top["base"].to_numpy(), top["model"].to_numpy()))
     end = (float(np.log10((texts + 1) / (total + distinct + 1))), float(np.log10(max(texts, 0.5) / (total + spare))), int(texts > 0))
 
-    numbered = docs.withColumn("row", F.struct("doc_id", "training", F.xxhash64("text").alias("text")))
+    numbered = docs.withColumn("row", F.struct("doc_id", "training", F.monotonically_increasing_id().alias("place")))
     schema = f"row {numbered.schema['row'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double, rare array<long>"
     scored = written(numbered.select("row", "text").mapInArrow(_score_words(frequent, end), schema), "frequent-word-scores")
     rare = scored.select("row", F.explode("rare").alias("hash")).join(words, "hash")

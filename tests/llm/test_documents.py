@@ -137,6 +137,15 @@ def test_likelihood_counts_and_is_finite(docs, rows, vocabulary_path):
     assert all(got[i].n_tokens == len(t) for i, t in tokens.items())
 
 
+def test_repeated_rows_have_equal_likelihoods(spark, vocabulary_path, monkeypatch):
+    monkeypatch.setattr(likelihood, "FREQUENT_WORDS", 2)
+    rows = [(1, "one two three two", True), (2, "five six seven", True), (2, "five six seven", True), (3, "five six seven", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean")
+    scored = likelihood.score_texts(docs, word_pieces.read_vocabulary(vocabulary_path)).where("doc_id > 1").collect()
+    assert len(scored) == 3 and {r.n_known for r in scored} == {4}
+    assert [r.score for r in scored] == pytest.approx([scored[0].score] * 3)
+
+
 def test_subword_lattice_adds_up_all_segmentations():
     pieces = [(b"a", False), (b"b", False), (b"ab", False), (b"a", True), (b"b", True), (b"ab", True)]
     chance = np.array([0.1, 0.2, 0.1, 0.2, 0.3, 0.1])
