@@ -52,9 +52,10 @@ _UP, _DOWN = _powers(_BASE, WINDOW_BYTES), _powers(_INVERSE, WINDOW_BYTES)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about ``size`` bytes of text, one row at least."""
+    """Cut batches into runs of rows with about ``size`` bytes of text, or entries of lists, one row at least."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        sizes = pc.fill_null(length(batch[column]), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):

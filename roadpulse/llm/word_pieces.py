@@ -237,6 +237,24 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     return docs.mapInArrow(encode, f"{fields}, token_ids array<int>")
 
 
+def decode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """``docs`` (``token_ids``, ...) with ``decoded``, the pieces of the ids joined by a space.
+
+    A null or empty list gives an empty text. A column named ``decoded`` is
+    replaced; all others stay.
+    """
+    docs = docs.drop("decoded")
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = _pieces(vocabulary)
+        for batch in text_slices(batches, "token_ids"):
+            texts = [pieces.decode(np.array(ids.as_py() or [], np.int64)) for ids in batch["token_ids"]]
+            yield batch.append_column("decoded", pa.array(texts, pa.string()))
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    return docs.mapInArrow(decode, f"{fields}, decoded string")
+
+
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Encode and decode every text; returns doc_id, n_tokens and SHA-256 of the ids and of the decoded text.
 

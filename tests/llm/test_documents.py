@@ -94,6 +94,13 @@ def test_encoding_equals_the_tokenizer(docs, rows, vocabulary_path):
         assert pieces.decode(np.array(ids, np.uint32)) == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_encoded_documents_decode_again(docs, rows, vocabulary_path):
+    tokenizer, vocabulary = Tokenizer.from_file(vocabulary_path), word_pieces.read_vocabulary(vocabulary_path)
+    decoded = word_pieces.decode_documents(word_pieces.encode_documents(docs, vocabulary).select("doc_id", "token_ids"), vocabulary)
+    expected = {i: tokenizer.decode(tokenizer.encode(t or "", add_special_tokens=False).ids, skip_special_tokens=False) for i, t in rows}
+    assert {r.doc_id: r.decoded for r in decoded.collect()} == expected
+
+
 def test_words_merged_side_by_side_equal_single_ones(vocabulary_path):
     pieces = word_pieces.WordPieces(word_pieces.read_vocabulary(vocabulary_path))
     pick = random.Random(3)
