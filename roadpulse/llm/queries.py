@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm import (
+    fill_in_middle,
+    licenses,
     likelihood,
     main_text,
     mixing,
@@ -111,3 +113,30 @@ def text_likelihoods(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", (~_is_held_out(7, 2)).alias("training"))
     scored = likelihood.score_texts(docs, _vocabulary(tokenizer_dir))
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def middle_filled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rearrange every document at line ends for fill-in-the-middle training; checksums of the result and of the text rebuilt."""
+    moved = fill_in_middle.fill_in_middle(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    restored = fill_in_middle.restored_text("output", "form")
+    sha256 = lambda text: F.sha2(F.encode(text, "utf-8"), 256)
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", sha256(F.col("output")).alias("output_sha256"), sha256(restored).alias("restored_sha256")
+    )
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence names and notices in every document: how many names, where they begin, and all labels."""
+    scanned = licenses.find_licences(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    scanned = scanned.withColumn("names", F.filter("licences", lambda found: found["notice"] < len(licenses.LICENCE_NAMES)))
+    labels = lambda found: F.array_join(F.array_sort(F.array_distinct(found["label"])), ",")
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("names").cast("long").alias("n_base"),
+        F.array_min("names.start").cast("long").alias("first_word"),
+        F.array_max("names.start").cast("long").alias("last_word"),
+        labels(F.col("names")).alias("base_labels"),
+        labels(F.col("licences")).alias("labels"),
+        F.coalesce(F.array_max("licences.share"), F.lit(0.0)).alias("score"),
+    )
