@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm import (
+    collocations as collocation_mining,
     fill_in_middle,
     licenses,
     likelihood,
@@ -140,3 +141,8 @@ def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
         labels(F.col("licences")).alias("labels"),
         F.coalesce(F.array_max("licences.share"), F.lit(0.0)).alias("score"),
     )
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language among phrases used a hundred times or more."""
+    return collocation_mining.mine_collocations(_table(spark, tables_dir, "documents"))
