@@ -18,6 +18,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -54,7 +55,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Uses of the distinct words of each slice; a null word has the uses of all words of its language."""
     for batch in text_slices(batches, "text", COUNT_BYTES):
         words, _, keys, langs = _pieces_and_keys(batch)
-        keys, first, uses = np.unique(keys, return_index=True, return_counts=True)
+        which, keys = pd.factorize(keys)
+        first, uses = np.zeros(len(keys), np.int64), np.bincount(which, minlength=len(keys))
+        first[which] = np.arange(len(which))
         yield pa.RecordBatch.from_arrays(
             [langs.take(pa.array(first)).dictionary_decode(), pa.array(keys.view(np.int64)), words.spelled(first), pa.array(uses)],
             names=["lang", "key", "word", "uses"],
@@ -91,9 +94,12 @@ def _packed_windows(numbers: np.ndarray, pieces: np.ndarray, start: int, end: in
             head |= part << (2 - k) * _BITS
         else:
             tail |= part << (4 - k) * _BITS
-    order = np.lexsort((tail, head))
+    order = np.argsort(head)
     head, tail = head[order], tail[order]
-    new = np.flatnonzero(np.concatenate([[True], (head[1:] != head[:-1]) | (tail[1:] != tail[:-1])])[: len(head)])
+    same = head[1:] == head[:-1]
+    ties = np.flatnonzero(np.append(same, False) | np.append(False, same)[: len(head)]) if len(head) else order
+    tail[ties] = tail[ties][np.lexsort((tail[ties], head[ties]))]
+    new = np.flatnonzero(np.append(True, ~same | (tail[1:] != tail[:-1]))[: len(head)])
     uses = np.diff(np.append(new, len(head)))
     return pa.RecordBatch.from_arrays([pa.array(head[new]), pa.array(tail[new] << _USES_BITS | uses)], names=["head", "tail"])
 
