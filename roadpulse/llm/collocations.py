@@ -30,7 +30,7 @@ from roadpulse.llm.word_hashes import SPACES, HashIndex, Words, mix, split_words
 LONGEST = 5
 #: Twenty bits hold a word's number; 0 stands for no word.
 LISTED_WORDS = 500_000
-COUNT_BYTES = 16 << 20
+COUNT_BYTES = 6 << 20
 SCANNED_WINDOWS = 1 << 20
 
 _BITS = 20
@@ -43,12 +43,12 @@ _BETWEEN = SPACES | _BREAKS
 def _pieces_and_keys(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray, pa.DictionaryArray]:
     """Words of a slice of documents, each one's piece, its 64-bit key in its language, and the languages."""
     words = split_words(batch["text"], _BETWEEN)
-    marks = np.cumsum(_BREAKS[words.data], dtype=np.int64)
+    marks = np.searchsorted(np.flatnonzero(_BREAKS[words.data]), words.begins)
     texts = np.repeat(np.arange(batch.num_rows), np.diff(words.starts))
     langs = batch["lang"].dictionary_encode()
     seeds = [int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "big") for lang in langs.dictionary.to_pylist()]
     keys = mix(words.hashes ^ np.array(seeds, np.uint64)[langs.indices.to_numpy()[texts]])
-    return words, marks[words.begins] + texts * (len(words.data) + 1), keys, langs.take(pa.array(texts))
+    return words, marks + texts * (len(words.data) + 1), keys, langs.take(pa.array(texts))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

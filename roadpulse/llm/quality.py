@@ -24,6 +24,8 @@ SHAPE_BUCKETS = 4096
 WORD_BUCKETS = 16384
 BUCKETS = SHAPE_BUCKETS + WORD_BUCKETS
 LEAST_SCORE = -1.0
+#: So many trusted documents describe good text well enough; their ids go to every task.
+TRUSTED_DOCUMENTS = 200_000
 
 _BLANKS = "\t\n\x0b\x0c\r"
 _SYMBOLS = "#*$%&|<>"
@@ -62,14 +64,16 @@ def _with_buckets(docs: DataFrame) -> DataFrame:
 def gram_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Log-likelihood ratio of each bucket between the trusted documents and all documents.
 
-    ``trusted`` holds the ``doc_id`` of documents known to be good. The list
+    ``trusted`` holds the ``doc_id`` of documents known to be good; at most
+    ``TRUSTED_DOCUMENTS`` of them are used, chosen by a hash of the id. All
+    documents are counted, in one pass without a shuffle of their texts. The list
     has ``BUCKETS`` entries whatever the corpus holds. One is added to each
     count after the corpus is scaled to the size of the trusted documents, so
     n-grams too rare to judge weigh about 0. Without trusted documents all
     weights are 0, so the score rejects nothing.
     """
-    good = trusted.select("doc_id").distinct().withColumn("_good", F.lit(1))
-    grams = _with_buckets(docs.select("doc_id", "text")).drop("text").join(good, "doc_id", "left")
+    good = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
+    grams = _with_buckets(docs.select("doc_id", "text")).drop("text").join(F.broadcast(good.withColumn("_good", F.lit(1))), "doc_id", "left")
     # explode() would add a filter on the array's size, which Spark evaluates below the join, shapes and all
     counts = grams.select("_good", F.explode_outer("_grams").alias("bucket")).where("bucket is not null").groupBy("bucket")
     found = {r["bucket"]: (r["n"], r["good"]) for r in counts.agg(F.count("*").alias("n"), F.count("_good").alias("good")).collect()}

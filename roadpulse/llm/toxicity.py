@@ -52,22 +52,23 @@ def passages(scores: np.ndarray, places: np.ndarray, other: float) -> list[tuple
     them scores ``other``, which is negative. Takes time linear in the number
     of toxic words (Ruzzo and Tompa's algorithm).
     """
-    found: list[tuple[int, int, float, float]] = []
+    # each segment: first and last word, sums before and up to its end, and the nearest earlier one with a lower sum before it
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for score, place in zip(scores.tolist(), places.tolist()):
         total += other * (place - last - 1)
         begin, low, total, last = place, total, total + score, place
-        high = total
-        while found:
-            at = len(found) - 1
+        at = len(found) - 1
+        while True:
             while at >= 0 and found[at][2] >= low:
-                at -= 1
-            if at < 0 or found[at][3] >= high:
+                at = found[at][4]
+            if at < 0 or found[at][3] >= total:
                 break
-            begin, low = found[at][0], found[at][2]
+            begin, _, low, _, before = found[at]
             del found[at:]
-        found.append((begin, place, low, high))
-    return [(begin, end, high - low) for begin, end, low, high in found]
+            at = before
+        found.append((begin, place, low, total, at))
+    return [(begin, end, high - low) for begin, end, low, high, _ in found]
 
 
 def _evidence(texts: pa.Array, model: ToxicityModel, index: HashIndex) -> np.ndarray:

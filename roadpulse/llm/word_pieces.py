@@ -6,7 +6,7 @@ leftmost first. A merge changes three leaves at most, so a word of n symbols
 takes n log n steps however long it is. The trees of many short words are rows
 of one numpy table and merge side by side.
 
-Words repeat, so each worker keeps the results of the words it met last. Text
+Words repeat, so each task keeps the results of the words it met last. Text
 between white space is encoded on its own: no rule of the supported tokenizers
 reaches across white space.
 """
@@ -18,6 +18,7 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
 
@@ -28,7 +29,8 @@ from tokenizers import Tokenizer
 
 from roadpulse.llm.word_hashes import HashIndex, distinct_runs, text_slices
 
-KEPT_WORDS = 600_000
+#: Memory that a task may fill with encoded runs, about; a run takes so many bytes and so many for each character.
+KEPT_BYTES, RUN_BYTES, CHARACTER_BYTES = 160 << 20, 400, 12
 SHORT_WORD = 63
 TABLE_LEAVES = 1 << 17
 _NO_MERGE = 1 << 62
@@ -162,7 +164,7 @@ class WordPieces(dict):
         self.merged = dict(self.special)
         self.names = {i: name for name, i in ids.items()} | {i: name for name, (i,) in self.special.items()}
         self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.rules = Tokenizer.from_str(vocabulary)
+        self.rules, self.held = Tokenizer.from_str(vocabulary), 0
 
     def _words(self, run: str) -> list[str]:
         """Words of a run after the tokenizer's own normaliser and splitter; special tokens stay whole."""
@@ -176,13 +178,22 @@ class WordPieces(dict):
                 words += [w for w, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(part))]
         return words
 
+    @staticmethod
+    def _size(runs: list[str]) -> int:
+        return RUN_BYTES * len(runs) + CHARACTER_BYTES * sum(map(len, runs))
+
+    def forget(self) -> None:
+        """Free the memory of all runs and words learned so far."""
+        self.clear()
+        self.merged, self.held = dict(self.special), 0
+
     def learn(self, runs: list[str]) -> None:
         """Encode the runs that are new; all of ``runs`` can be looked up afterwards."""
         new = [run for run in runs if run not in self]
-        if len(self) + len(new) > KEPT_WORDS:
-            self.clear()
-            self.merged = dict(self.special)
+        if self and self.held + self._size(new) > KEPT_BYTES:
+            self.forget()
             new = runs
+        self.held += self._size(new)
         split = [self._words(run) for run in new]
         words = [*set(chain.from_iterable(split)).difference(self.merged)]
         letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
@@ -208,11 +219,20 @@ class WordPieces(dict):
 
 
 @lru_cache(maxsize=1)
-def _pieces(vocabulary: str) -> WordPieces:
-    """One encoder for each worker process, whatever number of tasks it runs."""
+def _tables(vocabulary: str) -> WordPieces:
     return WordPieces(vocabulary)
 
 
+@contextmanager
+def _pieces(vocabulary: str) -> Iterator[WordPieces]:
+    """The worker process's encoder. Its tables outlast the task, the words that the task met do not."""
+    pieces = _tables(vocabulary)
+    try:
+        yield pieces
+    finally:
+        pieces.forget()
+
+
 def read_vocabulary(path: str) -> str:
     """The tokenizer file's text, which goes to the executors with the job."""
     with open(path, encoding="utf-8") as file:
@@ -228,10 +248,10 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     docs = docs.drop("token_ids")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(vocabulary)
-        for batch in text_slices(batches, "text"):
-            ids = [found.astype(np.int32) for found in pieces.encode(batch["text"])]
-            yield batch.append_column("token_ids", pa.array(ids, pa.list_(pa.int32())))
+        with _pieces(vocabulary) as pieces:
+            for batch in text_slices(batches, "text"):
+                ids = [found.astype(np.int32) for found in pieces.encode(batch["text"])]
+                yield batch.append_column("token_ids", pa.array(ids, pa.list_(pa.int32())))
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(encode, f"{fields}, token_ids array<int>")
@@ -246,10 +266,10 @@ def decode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     docs = docs.drop("decoded")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(vocabulary)
-        for batch in text_slices(batches, "token_ids"):
-            texts = [pieces.decode(np.array(ids.as_py() or [], np.int64)) for ids in batch["token_ids"]]
-            yield batch.append_column("decoded", pa.array(texts, pa.string()))
+        with _pieces(vocabulary) as pieces:
+            for batch in text_slices(batches, "token_ids"):
+                texts = [pieces.decode(np.array(ids.as_py() or [], np.int64)) for ids in batch["token_ids"]]
+                yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(decode, f"{fields}, decoded string")
@@ -262,20 +282,20 @@ def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(vocabulary)
-        for batch in text_slices(batches, "text"):
-            runs, places, starts = distinct_runs(batch["text"])
-            pieces.learn(runs)
-            ids, numbers, names = zip(*[pieces[run] for run in runs]) if runs else ([], [], [])
-            ends = np.concatenate([[0], np.cumsum(np.array([len(i) // 4 for i in ids], np.int64)[places])])
-            counts, places, sums = np.diff(ends[starts]), places.tolist(), ([], [])
-            for start, end in zip(starts, starts[1:]):
-                for texts, found in zip((numbers, names), sums):
-                    found.append(hashlib.sha256("".join([texts[k] for k in places[start:end]])[1:].encode()).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(sums[0], pa.string()), pa.array(sums[1], pa.string())],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
+        with _pieces(vocabulary) as pieces:
+            for batch in text_slices(batches, "text"):
+                runs, places, starts = distinct_runs(batch["text"])
+                pieces.learn(runs)
+                ids, numbers, names = zip(*[pieces[run] for run in runs]) if runs else ([], [], [])
+                ends = np.concatenate([[0], np.cumsum(np.array([len(i) // 4 for i in ids], np.int64)[places])])
+                counts, places, sums = np.diff(ends[starts]), places.tolist(), ([], [])
+                for start, end in zip(starts, starts[1:]):
+                    for texts, found in zip((numbers, names), sums):
+                        found.append(hashlib.sha256("".join([texts[k] for k in places[start:end]])[1:].encode()).hexdigest())
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(sums[0], pa.string()), pa.array(sums[1], pa.string())],
+                    names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+                )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
