@@ -14,14 +14,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.config import ImpactSettings
-from roadpulse.operators import baseline, components, impact, impact_reports, incidents, logs, readings, spatial
+from roadpulse.operators import baseline, clusters, components, distances, forecast, impact, impact_reports, incidents, logs, readings, spatial
 from roadpulse.plans.outputs import write_impact_from_prepared, write_incident_impact, write_prepared_readings
-from roadpulse.session import run_dir
+from roadpulse.session import materialize, run_dir
 from roadpulse.sources.tables import (
     COLLISION_REPORTS,
     EXECUTOR_LOG,
     SPEED_READINGS,
     collision_reports,
+    dense_readings,
     executor_log,
     speed_readings,
 )
@@ -208,6 +209,42 @@ def incident_reading_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _levels(spark, tables_dir).matches.drop("reading_time")
 
 
+# ------------------------------------------------------------------ distances and clusters
+
+
+def _geometry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct polylines, written once: they are few, and finding them reads the whole feed."""
+    return materialize(spatial.link_geometry(speed_readings(spark, tables_dir)))
+
+
+def _incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incidents.distinct_incidents(incidents.reports_in_period(collision_reports(spark, tables_dir)))
+
+
+def nearest_link_per_incident(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distances.nearest_links(_incidents(spark, tables_dir), _geometry(spark, tables_dir))
+
+
+def collision_rate_per_link(spark: SparkSession, tables_dir: str) -> DataFrame:
+    geometry = _geometry(spark, tables_dir)
+    return distances.collision_rate_per_link(distances.nearest_links(_incidents(spark, tables_dir), geometry), geometry)
+
+
+def slowdown_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feed = readings.readings_in_period(dense_readings(spark, tables_dir))
+    geometry = materialize(feed.select("link_id", "link_points").distinct())
+    return distances.slowdown_by_distance(_incidents(spark, tables_dir), feed, geometry)
+
+
+def secondary_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clusters.secondary_incidents(_levels(spark, tables_dir).pairs)
+
+
+def collision_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    reports = incidents.incidents_in_period(collision_reports(spark, tables_dir))
+    return clusters.collision_hotspots(reports, _grid(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ incident impact
 
 
@@ -251,6 +288,10 @@ def impact_recovery_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baseline.impact_recovery_curve(readings_in_period(spark, tables_dir), levels.matches)
 
 
+def forecast_speed_after_incident(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.forecast_speed_after_incident(_levels(spark, tables_dir), readings_in_period(spark, tables_dir))
+
+
 def impact_square_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return impact.square_cell_impact(speed_readings(spark, tables_dir), collision_reports(spark, tables_dir))
 
@@ -346,6 +387,10 @@ def executor_load_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.executor_load_balance(executor_log(spark, tables_dir))
 
 
+def executor_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.executor_concurrency(executor_log(spark, tables_dir))
+
+
 def log_line_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.log_line_kinds(executor_log(spark, tables_dir))
 

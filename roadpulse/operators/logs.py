@@ -8,7 +8,7 @@ gathered on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.logs import (
@@ -21,7 +21,7 @@ from roadpulse.functions.logs import (
     group_text,
     line_kind,
 )
-from roadpulse.operators.sequences import with_previous
+from roadpulse.operators.sequences import with_previous, with_running_sum
 
 
 def finished_tasks(log: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -69,8 +69,8 @@ def stage_task_summary(log: DataFrame) -> DataFrame:
     """Per application and stage attempt: finished tasks, total and longest duration, driver tasks."""
     df = log.where(F.col("value").rlike(FINISHED_IN_STAGE)).select(
         "app_id",
-        group_number("value", FINISHED_IN_STAGE, 1).cast("int").alias("stage_id"),
-        group_number("value", FINISHED_IN_STAGE, 2).cast("int").alias("stage_attempt"),
+        group_number("value", FINISHED_IN_STAGE, 1).try_cast("int").alias("stage_id"),
+        group_number("value", FINISHED_IN_STAGE, 2).try_cast("int").alias("stage_attempt"),
         group_number("value", FINISHED_IN_STAGE, 3).alias("duration_ms"),
         F.col("value").contains(FINISHED_ON_DRIVER_MARK).alias("on_driver"),
     )
@@ -124,8 +124,8 @@ def straggler_tasks(log: DataFrame, factor: float = 3.0) -> DataFrame:
     """
     tasks = finished_tasks(log.withColumns(
         {
-            "stage_id": group_number("value", FINISHED_IN_STAGE, 1).cast("int"),
-            "stage_attempt": group_number("value", FINISHED_IN_STAGE, 2).cast("int"),
+            "stage_id": group_number("value", FINISHED_IN_STAGE, 1).try_cast("int"),
+            "stage_attempt": group_number("value", FINISHED_IN_STAGE, 2).try_cast("int"),
         }
     ), extra=("stage_id", "stage_attempt"))
     stage = ["app_id", "stage_id", "stage_attempt"]
@@ -161,3 +161,42 @@ def repeated_log_lines(log: DataFrame, block_lines: int = 100_000) -> DataFrame:
     prev = with_previous(df, ["app_id"], "line_id", "_block", ["line_id", "value"], prefix="previous_")
     same = prev.where(F.col("value") == F.col("previous_value"))
     return same.select("line_id", "app_id", F.col("previous_line_id"))
+
+
+def _line_millis(line: str) -> Column:
+    """Milliseconds since the epoch of the time that begins a log line, written ``yy/MM/dd HH:mm:ss``; years from 2000 on."""
+    part = lambda place: F.substring(line, place, 2).try_cast("int")
+    time_ = F.try_make_timestamp(part(1) + 2000, part(4), part(7), part(10), part(13), part(16))
+    return F.when(F.col(line).rlike(r"^\d\d/\d\d/\d\d \d\d:\d\d:[0-5]\d(\D|$)"), F.unix_millis(time_))
+
+
+def executor_concurrency(log: DataFrame) -> DataFrame:
+    """Per (application, executor): tasks running at once at the peak and on average, and the time it was busy.
+
+    A finished task ran for its duration up to the time of its line; equal
+    lines report the same task. The count of running tasks only changes where a
+    task starts or ends, so it is a running sum over those moments. They are
+    summed up in blocks of an hour, so a busy executor is spread over tasks.
+    """
+    tasks = finished_tasks(log, extra=("value",)).withColumn("end_ms", _line_millis("value"))
+    tasks = tasks.where("end_ms is not null and duration_ms is not null").dropDuplicates(["app_id", "value"])
+    keys = ["app_id", "executor_id"]
+    tasks = tasks.withColumn("start_ms", F.try_subtract("end_ms", "duration_ms"))
+    totals = tasks.groupBy(*keys).agg(F.count(F.lit(1)).alias("tasks"), F.sum("duration_ms").alias("task_ms"))
+
+    moments = F.array(F.struct(F.col("start_ms").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end_ms").alias("at"), F.lit(-1).alias("change")))
+    changes = tasks.where("duration_ms > 0").select(*keys, F.inline(moments)).groupBy(*keys, "at").agg(F.sum("change").alias("change"))
+    changes = changes.withColumn("hour", F.floor(F.col("at") / 3_600_000))
+    running = with_running_sum(changes, keys, "at", "hour", "change", "running")
+    running = with_previous(running, keys, "at", "hour", ["at"])
+    busy = F.when(F.col("running") > F.col("change"), F.col("at") - F.col("prev_at")).otherwise(0)
+    peaks = running.groupBy(*keys).agg(F.max(F.struct("running", (-F.col("at")).alias("earliest"))).alias("peak"), F.sum(busy).alias("busy_ms"))
+    joined = totals.join(peaks.select(*keys, F.col("peak.running").alias("peak"), (-F.col("peak.earliest")).alias("at"), "busy_ms"), keys, "left")
+    return joined.select(
+        *keys,
+        "tasks",
+        F.coalesce("peak", F.lit(0)).alias("peak_tasks"),
+        F.timestamp_millis("at").alias("peak_start"),
+        F.coalesce("busy_ms", F.lit(0)).alias("busy_ms"),
+        F.try_divide("task_ms", "busy_ms").alias("mean_tasks"),
+    )

@@ -104,3 +104,27 @@ WITH ordered AS (
 )
 SELECT line_id, app_id, previous_line_id FROM ordered WHERE value = previous_value
 """
+
+EXECUTOR_CONCURRENCY = f"""
+WITH {FINISHED_TASKS_CTE},
+timed AS (
+    SELECT DISTINCT app_id, value, executor_id, duration_ms,
+           epoch_ms(try_strptime('20' || regexp_extract(value, '^(\\d\\d/\\d\\d/\\d\\d \\d\\d:\\d\\d:[0-5]\\d)(\\D|$)', 1), '%Y/%m/%d %H:%M:%S')) AS end_ms
+    FROM tasks
+),
+ran AS (SELECT *, end_ms - duration_ms AS start_ms FROM timed WHERE end_ms IS NOT NULL),
+at_start AS (
+    SELECT a.app_id, a.executor_id, a.start_ms, count(*) AS running
+    FROM (SELECT DISTINCT app_id, executor_id, start_ms FROM ran WHERE duration_ms > 0) a
+    JOIN ran b ON b.app_id = a.app_id AND b.executor_id = a.executor_id AND b.start_ms <= a.start_ms AND b.end_ms > a.start_ms
+    GROUP BY ALL
+),
+peaks AS (SELECT app_id, executor_id, max(running) AS peak, arg_max(start_ms, (running, -start_ms)) AS first_ms FROM at_start GROUP BY ALL),
+before AS (
+    SELECT *, max(end_ms) OVER (PARTITION BY app_id, executor_id ORDER BY start_ms, end_ms ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
+    FROM ran
+),
+busy AS (SELECT app_id, executor_id, count(*) AS tasks, sum(duration_ms) AS task_ms, sum(greatest(0, end_ms - greatest(start_ms, coalesce(reached, start_ms)))) AS busy_ms FROM before GROUP BY ALL)
+SELECT app_id, executor_id, tasks, coalesce(peak, 0) AS peak_tasks, make_timestamp(first_ms * 1000) AS peak_start, busy_ms, task_ms / nullif(busy_ms, 0) AS mean_tasks
+FROM busy LEFT JOIN peaks USING (app_id, executor_id)
+"""

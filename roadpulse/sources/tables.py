@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 SPEED_READINGS = "speed_readings"
+DENSE_READINGS = "dense_readings"
 COLLISION_REPORTS = "collision_reports"
 EXECUTOR_LOG = "executor_log"
 
@@ -71,6 +72,11 @@ def speed_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, SPEED_READINGS)
 
 
+def dense_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings of times when many links reported at once, with the columns of the speed readings."""
+    return read_table(spark, base_dir, DENSE_READINGS)
+
+
 def collision_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, COLLISION_REPORTS)
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("speed_readings", "collision_reports", "executor_log")
+TABLES = ("speed_readings", "dense_readings", "collision_reports", "executor_log")
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -8,7 +8,7 @@ import pytest
 
 from compare import differences, duck_rows
 from roadpulse import jobs
-from roadpulse.operators import baseline_sql, impact_sql, incidents_sql, logs_sql, readings_sql
+from roadpulse.operators import baseline_sql, clusters_sql, distances_sql, impact_sql, incidents_sql, logs_sql, readings_sql
 
 CASES = {
     "readings_in_period": (jobs.readings_in_period, readings_sql.READINGS_IN_PERIOD),
@@ -64,6 +64,12 @@ CASES = {
     "link_slowdown_ranking": (jobs.link_slowdown_ranking, impact_sql.LINK_SLOWDOWN_RANKING),
     "impact_coverage_by_month": (jobs.impact_coverage_by_month, impact_sql.IMPACT_COVERAGE_BY_MONTH),
     "impact_by_link_owner": (jobs.impact_by_link_owner, impact_sql.IMPACT_BY_LINK_OWNER),
+    "nearest_link_per_incident": (jobs.nearest_link_per_incident, distances_sql.NEAREST_LINK_PER_INCIDENT),
+    "collision_rate_per_link": (jobs.collision_rate_per_link, distances_sql.COLLISION_RATE_PER_LINK),
+    "slowdown_by_distance": (jobs.slowdown_by_distance, distances_sql.SLOWDOWN_BY_DISTANCE),
+    "secondary_incidents": (jobs.secondary_incidents, clusters_sql.SECONDARY_INCIDENTS),
+    "collision_hotspots": (jobs.collision_hotspots, clusters_sql.COLLISION_HOTSPOTS),
+    "executor_concurrency": (jobs.executor_concurrency, logs_sql.EXECUTOR_CONCURRENCY),
     "finished_tasks": (jobs.finished_tasks, logs_sql.FINISHED_TASKS),
     "executor_workload": (jobs.executor_workload, logs_sql.EXECUTOR_WORKLOAD),
     "executor_workload_per_app": (jobs.executor_workload_per_app, logs_sql.EXECUTOR_WORKLOAD_PER_APP),
