@@ -9,13 +9,15 @@ session's ``spark.checkpoint.dir`` and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.config import ImpactSettings
+from roadpulse.config import ImpactSettings, Period
 from roadpulse.operators import baseline, clusters, components, distances, forecast, impact, impact_reports, incidents, logs, readings, spatial
 from roadpulse.plans.outputs import write_impact_from_prepared, write_incident_impact, write_prepared_readings
+from roadpulse.plans.versions import publish_impact, read_all_versions
 from roadpulse.session import materialize, run_dir
 from roadpulse.sources.tables import (
     COLLISION_REPORTS,
@@ -41,6 +43,8 @@ PREPARED_COLUMNS = (
     "month",
 )
 IMPACT_OUTPUT_COLUMNS = impact.IMPACT_COLUMNS
+#: One year less, then the whole standard period.
+PUBLISHED_PERIODS = (Period(end=dt.datetime(2021, 10, 31)), Period())
 
 
 def _levels(spark: SparkSession, tables_dir: str, settings: ImpactSettings = ImpactSettings()) -> impact.ImpactLevels:
@@ -273,6 +277,15 @@ def impact_from_prepared_readings(spark: SparkSession, tables_dir: str) -> DataF
     return write_impact_from_prepared(prepared, collision_reports(spark, tables_dir), path).select(*IMPACT_OUTPUT_COLUMNS)
 
 
+def publish_impact_versions(spark: SparkSession, tables_dir: str, periods: tuple[Period, ...] = PUBLISHED_PERIODS) -> DataFrame:
+    """Publish the impact of each period as a version of one table, numbered from 1; return all versions."""
+    prepared = write_prepared_readings(speed_readings(spark, tables_dir), run_dir(spark, "prepared_readings"))
+    path = run_dir(spark, "impact_versions")
+    for version, period in enumerate(periods, start=1):
+        publish_impact(prepared, collision_reports(spark, tables_dir), path, version, ImpactSettings(period=period))
+    return read_all_versions(spark, path).select("version", *IMPACT_OUTPUT_COLUMNS)
+
+
 def link_speed_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     levels = _levels(spark, tables_dir)
     return baseline.link_speed_baseline(readings_in_period(spark, tables_dir), levels.matches)

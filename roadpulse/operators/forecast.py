@@ -34,7 +34,7 @@ def usual_speeds(readings: DataFrame) -> DataFrame:
     spoken = readings.where("speed is not null").groupBy("link_id", F.hour("reading_time").alias("hour"))
     hours = materialize(spoken.agg(F.sum("speed").alias("total"), F.count(F.lit(1)).alias("n")))
     links = hours.groupBy("link_id").agg((F.sum("total") / F.sum("n")).alias("mean"))
-    every = links.crossJoin(F.broadcast(hours.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))))
+    every = links.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
     joined = every.join(hours, ["link_id", "hour"], "left")
     usual = (F.coalesce("total", F.lit(0.0)) + PRIOR_READINGS * F.col("mean")) / (F.coalesce("n", F.lit(0)) + PRIOR_READINGS)
     return joined.select("link_id", "hour", usual.alias("usual"))

@@ -277,3 +277,8 @@ levels AS (
 SELECT {_KEY}, {_SPEEDS}, CAST(region_size AS INTEGER) AS region_size, CAST(year(crash_timestamp) AS INTEGER) AS year
 FROM levels
 """
+
+#: The same analysis cut to two periods, one after the other.
+PUBLISH_IMPACT_VERSIONS = " UNION ALL ".join(
+    f"SELECT {version} AS version, * FROM ({INCIDENT_IMPACT.replace('2022-10-31', last_day)})" for version, last_day in ((1, "2021-10-31"), (2, "2022-10-31"))
+)

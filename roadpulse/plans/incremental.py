@@ -1,6 +1,6 @@
-"""Incremental jobs: append new readings, extend impact results, keep the latest readings.
+"""Incremental jobs: append new readings, merge the small files this leaves, extend impact results, keep the latest readings.
 
-All three are safe to rerun after a stop:
+All are safe to rerun after a stop:
 
 - ``append_new_readings`` keeps a progress log beside the table. A run notes
   the highest ``reading_id`` it is about to append, appends, and then notes the
@@ -22,8 +22,11 @@ from __future__ import annotations
 
 import os
 import time
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.config import ImpactSettings
@@ -35,6 +38,9 @@ from roadpulse.session import materialize
 
 PROGRESS_FOLDER = "_progress"
 REPLACEMENTS_FOLDER = "_replacements"
+COMPACTIONS_FOLDER = "_compactions"
+#: Size that a merged file should reach.
+FILE_BYTES = 128 << 20
 LATEST_COLUMNS = ("reading_id", "link_id", "reading_time", "speed", "link_points")
 
 
@@ -66,49 +72,93 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_cols: tuple[str, .
     )
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: tuple[str, ...]) -> None:
+def replace_partitions(
+    df: DataFrame,
+    path: str,
+    partition_cols: tuple[str, ...],
+    log: str = PROGRESS_FOLDER,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for; ``finish_replacement`` completes it after a stop.
 
-    ``df`` may read the table itself: its rows are written out before any partition goes.
+    ``df`` may read the table itself: its rows are written out before any
+    partition goes. ``arrange`` may deal the rows to the tasks that write the
+    partitions. ``log`` names the folder of the table where the progress is noted.
     """
     spark = df.sparkSession
-    number = max(time.time_ns(), 1 + max((mark or 0 for mark in _marks(spark, path))))
+    number = max(time.time_ns(), 1 + max((mark or 0 for mark in _marks(spark, path, log))))
     content = os.path.join(path, REPLACEMENTS_FOLDER, f"{number:020d}")
     df.write.parquet(content)
-    _note(spark, path, number, "begun")
-    _overwrite_partitions(spark.read.schema(df.schema).parquet(content), path, partition_cols)
-    _note(spark, path, number, "done")
+    _note(spark, path, number, "begun", log)
+    _overwrite_partitions(arrange(spark.read.schema(df.schema).parquet(content)), path, partition_cols)
+    _note(spark, path, number, "done", log)
     hpath, fs = _file_system(spark, content)
     fs.delete(hpath, True)
 
 
-def finish_replacement(spark: SparkSession, path: str, partition_cols: tuple[str, ...]) -> None:
+def finish_replacement(spark: SparkSession, path: str, partition_cols: tuple[str, ...], log: str = PROGRESS_FOLDER) -> None:
     """Complete the replacement of partitions that an earlier run began and did not finish, if there is one."""
-    done, begun = _marks(spark, path)
+    done, begun = _marks(spark, path, log)
     if begun is not None and (done is None or begun > done):
         content = spark.read.parquet(os.path.join(path, REPLACEMENTS_FOLDER, f"{begun:020d}"))
         _overwrite_partitions(content, path, partition_cols)
-        _note(spark, path, begun, "done")
+        _note(spark, path, begun, "done", log)
 
 
-# ---------------------------------------------------------------- appends
+# ---------------------------------------------------------------- small files
+
+
+def _crowded_partitions(spark: SparkSession, path: str, partition_cols: tuple[str, ...], file_bytes: int) -> list[Row]:
+    """Partitions with several files smaller than half of ``file_bytes``, and how many files would hold their bytes."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).select(*partition_cols, "length")
+    sizes = files.groupBy(*partition_cols).agg(
+        F.count_if(F.col("length") * 2 < file_bytes).alias("small"), F.greatest(F.lit(1), F.floor(F.sum("length") / file_bytes)).alias("files")
+    )
+    return sizes.where("small > 1").select(*partition_cols, "files").collect()
+
 
+def compact_partitions(
+    spark: SparkSession, path: str, key: str, partition_cols: tuple[str, ...] = READING_PARTITIONS, file_bytes: int = FILE_BYTES
+) -> int:
+    """Merge the small files that repeated appends leave in a table, without changing a row.
 
-def _progress_path(table_path: str) -> str:
-    return os.path.join(table_path, PROGRESS_FOLDER)
+    Afterwards each partition has at most one file smaller than half of
+    ``file_bytes``. Partitions that are so already stay untouched, so a second run
+    changes nothing. After a stop the next run first completes what was begun.
+    Appends keep their own progress and go on as before. Rows are dealt to the
+    files of their partition by a hash of ``key``. Returns how many partitions
+    were merged. Do not append or read during a run.
+    """
+    if not table_exists(spark, path):
+        return 0
+    finish_replacement(spark, path, partition_cols, COMPACTIONS_FOLDER)
+    merged = set()
+    # merged files can compress better than foreseen and be small again; there are fewer each time
+    while crowded := _crowded_partitions(spark, path, partition_cols, file_bytes):
+        wanted, files = F.lit(False), F.lit(1)
+        for row in crowded:
+            here = reduce(and_, (F.col(c).eqNullSafe(F.lit(row[c])) for c in partition_cols))
+            wanted, files = wanted | here, F.when(here, F.lit(row["files"])).otherwise(files)
+        arrange = lambda rows, files=files: rows.repartition(*partition_cols, F.pmod(F.xxhash64(key), files))
+        replace_partitions(spark.read.parquet(path).where(wanted), path, partition_cols, COMPACTIONS_FOLDER, arrange)
+        merged |= {tuple(row[c] for c in partition_cols) for row in crowded}
+    return len(merged)
+
+
+# ---------------------------------------------------------------- appends
 
 
-def _note(spark: SparkSession, table_path: str, high_mark: int, state: str) -> None:
+def _note(spark: SparkSession, table_path: str, high_mark: int, state: str, log: str = PROGRESS_FOLDER) -> None:
     entry = spark.createDataFrame([(int(high_mark), state)], "high_mark bigint, state string")
-    entry.coalesce(1).write.mode("overwrite").json(os.path.join(_progress_path(table_path), f"{high_mark:020d}-{state}"))
+    entry.coalesce(1).write.mode("overwrite").json(os.path.join(table_path, log, f"{high_mark:020d}-{state}"))
 
 
-def _marks(spark: SparkSession, table_path: str) -> tuple[int | None, int | None]:
+def _marks(spark: SparkSession, table_path: str, log: str = PROGRESS_FOLDER) -> tuple[int | None, int | None]:
     """(greatest finished high mark, greatest begun high mark) from the progress log."""
-    if not path_exists(spark, _progress_path(table_path)):
+    if not path_exists(spark, os.path.join(table_path, log)):
         return None, None
-    log = spark.read.schema("high_mark bigint, state string").json(os.path.join(_progress_path(table_path), "*"))
-    row = log.agg(
+    marks = spark.read.schema("high_mark bigint, state string").json(os.path.join(table_path, log, "*"))
+    row = marks.agg(
         F.max(F.when(F.col("state") == "done", F.col("high_mark"))).alias("done"),
         F.max(F.when(F.col("state") == "begun", F.col("high_mark"))).alias("begun"),
     ).first()

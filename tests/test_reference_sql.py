@@ -64,6 +64,7 @@ CASES = {
     "link_slowdown_ranking": (jobs.link_slowdown_ranking, impact_sql.LINK_SLOWDOWN_RANKING),
     "impact_coverage_by_month": (jobs.impact_coverage_by_month, impact_sql.IMPACT_COVERAGE_BY_MONTH),
     "impact_by_link_owner": (jobs.impact_by_link_owner, impact_sql.IMPACT_BY_LINK_OWNER),
+    "publish_impact_versions": (jobs.publish_impact_versions, impact_sql.PUBLISH_IMPACT_VERSIONS),
     "nearest_link_per_incident": (jobs.nearest_link_per_incident, distances_sql.NEAREST_LINK_PER_INCIDENT),
     "collision_rate_per_link": (jobs.collision_rate_per_link, distances_sql.COLLISION_RATE_PER_LINK),
     "slowdown_by_distance": (jobs.slowdown_by_distance, distances_sql.SLOWDOWN_BY_DISTANCE),
