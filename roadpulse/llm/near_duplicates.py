@@ -138,7 +138,33 @@ def _link_blocks(shingle_words: int, least_percent: int):
     return link
 
 
+def _fewest_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow function: links that join the same documents as the given ones, one for each document at most (union-find)."""
+    above: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while above[node] != node:
+            above[node] = above[above[node]]
+            node = above[node]
+        return node
+
+    for batch in batches:
+        for src, dst in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
+            for node in (src, dst):
+                above.setdefault(node, node)
+            one, other = top(src), top(dst)
+            above[max(one, other)] = min(one, other)
+    links = [(node, least) for node in above if (least := top(node)) != node]
+    yield pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], names=["src", "dst"])
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
+    """The components' edges in both directions.
+
+    Near copies share many bands, each with a link of its own. All links of a
+    document come to one task, which keeps no more than it needs.
+    """
+    edges = edges.repartition("src").mapInArrow(_fewest_links, "src long, dst long")
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
@@ -179,7 +205,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, least_percent: int
     keys = sets.join(firsts.select(F.col("first").alias("doc_id"), "set_print"), ["doc_id", "set_print"])
     keys = keys.select(F.col("doc_id").cast("long").alias("node"), F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("dst"), F.max("node").alias("last")).where("dst < last")
-    ties = keys.join(shared, "key").where("node > dst").select(F.col("node").alias("src"), "dst").distinct()
+    ties = keys.join(shared, "key").where("node > dst").select(F.col("node").alias("src"), "dst")
     ties = written(_both_ways(ties), "band-ties")
     near = connected_components(ties.select(F.col("src").alias("node")).distinct(), ties)
     sizes = sets.groupBy(F.col("doc_id").cast("long").alias("node")).agg(F.max("n_shingles").alias("n_shingles"))
