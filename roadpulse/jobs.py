@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.config import ImpactSettings, Period
 from roadpulse.operators import baseline, clusters, components, distances, forecast, impact, impact_reports, incidents, logs, readings, spatial
+from roadpulse.plans.incremental import read_stored
 from roadpulse.plans.outputs import write_impact_from_prepared, write_incident_impact, write_prepared_readings
 from roadpulse.plans.versions import publish_impact, read_all_versions
 from roadpulse.session import materialize, run_dir
@@ -431,7 +432,8 @@ def streaming_prepare_readings(spark: SparkSession, tables_dir: str) -> DataFram
     sink, checkpoint = os.path.join(base, "table"), os.path.join(base, "checkpoint")
     stream = _stream_of(spark, tables_dir, SPEED_READINGS, speed_readings)
     feeds.start_prepare_readings(stream, sink, checkpoint).awaitTermination()
-    return spark.read.parquet(sink).select(*PREPARED_COLUMNS)
+    schema = readings.prepare_readings(speed_readings(spark, tables_dir)).schema
+    return read_stored(spark, sink, schema).select(*PREPARED_COLUMNS)
 
 
 def streaming_quarantine_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -440,7 +442,7 @@ def streaming_quarantine_readings(spark: SparkSession, tables_dir: str) -> DataF
     sink, checkpoint = os.path.join(base, "table"), os.path.join(base, "checkpoint")
     stream = _stream_of(spark, tables_dir, SPEED_READINGS, speed_readings)
     feeds.start_quarantine_readings(stream, sink, checkpoint).awaitTermination()
-    return spark.read.parquet(sink)
+    return read_stored(spark, sink, readings.quarantine_readings(speed_readings(spark, tables_dir)).schema)
 
 
 def _run_partials(spark: SparkSession, tables_dir: str, name: str, reader, partial) -> DataFrame:
@@ -448,7 +450,7 @@ def _run_partials(spark: SparkSession, tables_dir: str, name: str, reader, parti
     sink, checkpoint = os.path.join(base, "partials"), os.path.join(base, "checkpoint")
     stream = _stream_of(spark, tables_dir, name, reader)
     feeds.start_partials(stream, partial, sink, checkpoint).awaitTermination()
-    return feeds.read_partials(spark, sink)
+    return feeds.read_partials(spark, sink, partial(reader(spark, tables_dir)).schema)
 
 
 def streaming_link_speed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -470,10 +472,10 @@ def streaming_incident_impact(spark: SparkSession, tables_dir: str) -> DataFrame
     """Run both feeds through the streaming impact job until caught up; return the kept impact table."""
     base = run_dir(spark, "streaming_incident_impact")
     result = os.path.join(base, "impact")
-    readings = _stream_of(spark, tables_dir, SPEED_READINGS, speed_readings)
+    speeds = _stream_of(spark, tables_dir, SPEED_READINGS, speed_readings)
     reports = _stream_of(spark, tables_dir, COLLISION_REPORTS, collision_reports)
     query = impact_stream.start_incident_impact(
-        readings, reports, os.path.join(base, "landed"), result, os.path.join(base, "checkpoint")
+        speeds, reports, os.path.join(base, "landed"), result, os.path.join(base, "checkpoint")
     )
     query.awaitTermination()
-    return spark.read.parquet(result).select(*IMPACT_OUTPUT_COLUMNS)
+    return read_stored(spark, result, impact.IMPACT_SCHEMA).select(*IMPACT_OUTPUT_COLUMNS)

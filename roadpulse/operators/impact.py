@@ -49,6 +49,11 @@ IMPACT_COLUMNS = (
     "year",
 )
 
+IMPACT_SCHEMA = (
+    "crash_timestamp timestamp, latitude float, longitude float, speed_15min_before double, speed_5min_after double, "
+    "speed_15min_after double, speed_1hr_after double, region_size int, year int"
+)
+
 
 def bucket_seconds(settings: ImpactSettings) -> int:
     """Width of the join's time bucket: the whole window length, at least one second."""

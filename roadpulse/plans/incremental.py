@@ -28,6 +28,7 @@ from operator import and_
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadpulse.config import ImpactSettings
 from roadpulse.operators.impact import impact_levels, stack_levels
@@ -41,6 +42,7 @@ REPLACEMENTS_FOLDER = "_replacements"
 COMPACTIONS_FOLDER = "_compactions"
 #: Size that a merged file should reach.
 FILE_BYTES = 128 << 20
+LATEST_SCHEMA = "reading_id bigint, link_id string, reading_time timestamp, speed double, link_points string"
 LATEST_COLUMNS = ("reading_id", "link_id", "reading_time", "speed", "link_points")
 
 
@@ -62,6 +64,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(hpath))
 
 
+def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The table that a job keeps at ``path``; without rows if none was ever stored."""
+    return spark.read.schema(schema).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def _overwrite_partitions(df: DataFrame, path: str, partition_cols: tuple[str, ...]) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for."""
     (
@@ -259,4 +266,4 @@ def merge_latest_readings(batch_raw: DataFrame, table_path: str) -> None:
 
 def read_latest_readings(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored latest readings with the columns of the merge's result."""
-    return spark.read.parquet(table_path).select(*LATEST_COLUMNS)
+    return read_stored(spark, table_path, LATEST_SCHEMA).select(*LATEST_COLUMNS)

@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 from roadpulse.operators.incidents import collisions_per_month
 from roadpulse.operators.logs import finished_tasks
 from roadpulse.operators.readings import parsed_readings, prepare_readings, quarantine_readings
+from roadpulse.plans.incremental import read_stored
 
 BATCH_COLUMN = "batch_id"
 
@@ -154,6 +155,6 @@ def collision_counts(partials: DataFrame) -> DataFrame:
     )
 
 
-def read_partials(spark: SparkSession, partials_path: str) -> DataFrame:
-    """All stored partials, without the batch column."""
-    return spark.read.parquet(partials_path).drop(BATCH_COLUMN)
+def read_partials(spark: SparkSession, partials_path: str, schema: StructType) -> DataFrame:
+    """All stored partials; ``schema`` is that of the function that makes them."""
+    return read_stored(spark, partials_path, schema)

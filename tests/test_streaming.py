@@ -51,7 +51,7 @@ def test_partials_are_counted_once(spark, data_dir, scratch):
     for _ in range(2):
         stream = feeds.feed_stream(spark, pattern, raw.schema, 1)
         feeds.start_partials(stream, feeds.collision_count_partials, partials, ck).awaitTermination()
-    got = feeds.collision_counts(feeds.read_partials(spark, partials))
+    got = feeds.collision_counts(feeds.read_partials(spark, partials, feeds.collision_count_partials(raw).schema))
     cols = ["year", "month", "reports", "persons_injured", "persons_killed"]
     assert spark.read.parquet(partials).select("batch_id").distinct().count() == 3
     assert differences(_rows(got, cols), _rows(collisions_per_month(raw), cols)) == []
