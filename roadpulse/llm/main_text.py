@@ -6,8 +6,9 @@ links to tags is high in prose and low in menus and lists of links. Its
 logarithm, smoothed with a Gaussian over neighbouring lines and compared with
 the median of the higher lines, marks the lines of prose, however long a
 single one is. Articles and the regions (other containers) that hold such
-lines are the content, with their short lines and headings and all regions
-inside them but lists of links.
+lines are the content, with their short lines and headings and the regions
+inside them. A region inside them with a low ratio, since most of its text is
+in links, is an advert or a box of links and is left out.
 
 Elements whose name, role or class says that they are not content (navigation,
 footers, adverts, forms, comments, ...) never become lines. A class that only
@@ -29,9 +30,8 @@ from roadpulse.llm.word_hashes import text_slices
 
 SMOOTHING = 1.5
 LEAST_SHARE = 0.25
-#: A list of links has at least so many, and at least this share of its characters in them.
-LEAST_LINKS = 3
-LINKED_SHARE = 0.8
+#: A region with a low ratio and more than this share of its characters in links is not content.
+LINKED_SHARE = 0.5
 
 #: Elements whose content is never text of the page.
 _SILENT = frozenset("script style noscript template head title svg math iframe object canvas audio video select textarea".split())
@@ -42,21 +42,26 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _REGIONS = frozenset("article main section div td body".split())
-#: Words that mark page furniture, and words that only say where it is or what it is made of.
+#: Words that mark page furniture.
 _MARK = (
     r"(?:ads?|adverts?|advertisements?|banners?|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|"
     r"header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|promotions?|related|replies|"
     r"search|share|sharing|sidebar|signup|skip|social|sponsor(?:ed)?|subscribe|toolbar|widgets?)"
 )
+#: Words that only say whose it is, where it is or what it is made of.
 _PLACE = r"(?:site|main|global|top|bottom|primary|secondary|area|bar|block|box|buttons?|form|icons?|items?|links?|lists?|posts?|section|slot|unit|\d+)"
-#: A whole class, id or role of such words. Others, as in has-sidebar or related-work, may name a layout or a topic.
-_MARKS = re.compile(rf"(?<!\S)(?:{_PLACE}[_-]+)*{_MARK}(?:[_-]+(?:{_MARK}|{_PLACE}))*(?!\S)", re.IGNORECASE)
+_OWNER = r"(?:users?|readers?|visitors?|(?:article|blog|page|story)(?![_-]+header))"
+_PART = r"(?:articles?|body|containers?|content|inner|messages?|pages?|panel|stories|text|thread|wrap|wrapper)"
+#: A whole class, id or role of such words. Others, as in has-sidebar, content-sidebar-wrap or related-work, may name a
+#: layout or a topic.
+_MARKS = re.compile(rf"(?<!\S)(?:(?:{_PLACE}|{_OWNER})[_-]+)*{_MARK}(?:[_-]+(?:{_MARK}|{_PLACE}|{_PART}))*(?!\S)", re.IGNORECASE)
+#: Headers inside an article are part of it.
+_ARTICLE_HEADER = re.compile(rf"header(?:[_-]+(?:{_PLACE}|{_PART}))*", re.IGNORECASE)
 
 
 class _Line(NamedTuple):
     text: str
     tags: int
-    links: int
     linked: int
     region: int
     in_article: bool
@@ -69,15 +74,15 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[_Line] = []
         self.text: list[str] = []
-        self.tags, self.links, self.linked, self.in_link = 0, 0, 0, False
+        self.tags, self.linked, self.in_link, self.in_title = 0, 0, False, False
         self.skipped, self.depth = "", 0
         self.regions, self.opened, self.articles = [("", 0)], [("", 0)], 0
 
     def _break(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append(_Line(text, self.tags, self.links, self.linked, self.regions[-1][1], self.articles > 0))
-            self.tags, self.links, self.linked = 0, 0, 0
+            self.lines.append(_Line(text, self.tags, self.linked, self.regions[-1][1], self.articles > 0))
+            self.tags, self.linked = 0, 0
         self.text.clear()
 
     def _is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -86,7 +91,7 @@ class _Lines(HTMLParser):
         named = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
         if not named or tag in ("html", "body", "article", "main"):
             return False
-        return any(not self.articles or found[0].lower() != "header" for found in _MARKS.finditer(named))
+        return any(not self.articles or not _ARTICLE_HEADER.fullmatch(found[0]) for found in _MARKS.finditer(named))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped:
@@ -101,9 +106,10 @@ class _Lines(HTMLParser):
             self.skipped, self.depth = tag, 1
             return
         self.tags += 1
-        if tag == "a":
-            self.in_link = any(name == "href" for name, _ in attrs)
-            self.links += self.in_link
+        if tag == "h1":
+            self.in_title = True
+        if tag == "a":  # a title that links to its own page is still a title
+            self.in_link = not self.in_title and any(name == "href" for name, _ in attrs)
         if tag in _REGIONS:
             self.opened.append((tag, self.regions[-1][1]))
             self.regions.append((tag, len(self.opened) - 1))
@@ -123,6 +129,8 @@ class _Lines(HTMLParser):
             self._break()
         if tag == "a" or tag not in _INLINE:  # a link that was never closed ends with its block
             self.in_link = False
+        if tag not in _INLINE:
+            self.in_title = False
         if tag in _REGIONS and any(name == tag for name, _ in self.regions):
             while True:
                 name, _ = self.regions.pop()
@@ -147,29 +155,29 @@ def _content(lines: list[_Line], regions: list[tuple[str, int]]) -> list[bool]:
     """Whether each region, given by its tag and the region around it, is content."""
     alone = np.log1p([(len(line.text) - line.linked) / (1 + line.tags) for line in lines])
     smooth = _smoothed(alone)
-    least = np.median(smooth[smooth >= smooth.max() / 2]) + np.log(LEAST_SHARE)
-    has_prose, sums = [False] * len(regions), [[0, 0, 0, 0] for _ in regions]
-    for line, prose, high in zip(lines, ((smooth >= least) | (alone == alone.max())).tolist(), (alone >= least).tolist()):
+    least, least_of_region = (np.median(of[of >= of.max() / 2]) + np.log(LEAST_SHARE) for of in (smooth, alone))
+    has_prose, sums = [False] * len(regions), [[0, 0, 0] for _ in regions]
+    for line, prose in zip(lines, ((smooth >= least) | (alone == alone.max())).tolist()):
         of = sums[line.region]
-        sums[line.region] = [of[0] + len(line.text), of[1] + line.linked, of[2] + line.links, of[3] + high]
+        sums[line.region] = [of[0] + len(line.text), of[1] + line.linked, of[2] + line.tags]
         has_prose[line.region] |= prose
     for region in range(len(regions) - 1, 0, -1):
         outer = regions[region][1]
         sums[outer] = [a + b for a, b in zip(sums[outer], sums[region])]
-    content, listed = [has_prose[0]], [False]
-    for (tag, outer), (size, linked, links, high), prose in zip(regions[1:], sums[1:], has_prose[1:]):
-        is_list = tag in ("div", "section") and not high and links >= LEAST_LINKS and linked >= LINKED_SHARE * size
-        listed.append(listed[outer] or is_list)
+    content, boxed = [has_prose[0]], [False]
+    for (tag, outer), (size, linked, tags), prose in zip(regions[1:], sums[1:], has_prose[1:]):
+        is_box = tag in ("div", "section") and linked > LINKED_SHARE * size and np.log1p((size - linked) / (1 + tags)) < least_of_region
+        boxed.append(boxed[outer] or is_box)
         inside = content[outer] and regions[outer][0] not in ("", "body")
-        content.append(not listed[-1] and (prose or inside or tag in ("article", "main")))
+        content.append(not boxed[-1] and (prose or inside or tag in ("article", "main")))
     return content
 
 
 def main_text(html: str | None) -> str:
     """The page's main text: lines in page order, joined by a space; empty if there is none.
 
-    On a page that marks its article, all of it is taken but furniture and lists
-    of links, and nothing outside it.
+    On a page that marks its article, all of it is taken but furniture, adverts
+    and boxes of links, and nothing outside it.
     Character references are decoded. A page cut off anywhere is read as far
     as it goes.
     """

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from roadpulse.llm.main_text import main_text
+from roadpulse.llm.main_text import extract_main_text, main_text
 from roadpulse.llm.nearest import nearest
 
 PROSE = "A sentence of plain prose that goes on for a while, as the text of an article does. "
@@ -48,6 +48,31 @@ def test_only_whole_names_mark_furniture(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "name",
+    "ad-container advert-wrapper comment-body comments-wrapper comment-content cookie-message newsletter-wrapper "
+    "related-articles user-comments reader-comments article-comments".split(),
+)
+def test_common_names_of_furniture(name):
+    other = f"<div class='{name}'><p>{PROSE * 3}</p></div>"
+    assert main_text(f"<main><p>{PROSE}</p>{other}</main>") == PROSE.strip()
+    assert main_text(f"<div><p>{PROSE}</p></div>{other}") == PROSE.strip()
+
+
+def test_ratio_finds_unmarked_adverts_inside_an_article():
+    advert = "<div><a href=1><img src=2>Cheap shoes, today only</a></div>"
+    links = "<section><h3>More</h3><p><a href=1>Another page</a></p><p><a href=2>One more page</a></p></section>"
+    short = "<section><h2>Result</h2><p>None.</p></section><table><tr><td><a href=3>Year</a></td><td>12</td></tr></table>"
+    title = "<div><h1><a href=4>A title</a></h1></div>"
+    html = f"<article>{title}<p>{PROSE}</p>{advert}<p>{PROSE}</p>{short}{links}</article>"
+    assert main_text(html) == f"A title {PROSE}{PROSE}Result None. Year 12"
+
+
+def test_no_pages(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert extract_main_text(pages).count() == 0
+
+
 def test_nearest_equals_full_scan(spark):
     values = np.random.default_rng(3).normal(size=(300, 6)).astype(np.float32).round(1)
     values[200:] = values[100:200]
