@@ -5,7 +5,8 @@ bytes of a word: a path is a segmentation into inner pieces and one final
 piece. A unigram score per piece weights the paths, and a forward recursion in
 log space adds up all of them, which gives the word's marginal probability.
 The scores are fitted to the distinct words of the training texts by a few
-rounds of expectation maximisation.
+rounds of expectation maximisation. The edges are found once and stored; each
+round only adds them up.
 
 A text is words, each followed by the next, and one end. With ``c`` uses of a
 word among ``N`` training tokens and the lattice's probability ``p``, a word
@@ -20,11 +21,11 @@ fixed size. All other words are joined with the full vocabulary by hash.
 from __future__ import annotations
 
 import json
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +34,14 @@ from roadpulse.llm.word_hashes import HashIndex, mix, split_words, text_slices
 
 FREQUENT_WORDS = 500_000
 FITTING_ROUNDS = 3
-#: Longer words go through the lattice one at a time.
-SHORT_WORD = 64
 COUNT_BYTES = 16 << 20
+#: Most bytes of words in one block of lattices, and about how many bytes of blocks a task reads at once.
+LATTICE_BYTES = 1 << 18
+LATTICE_FILE_BYTES = 16 << 20
+
+#: What is stored of each block of lattices: totals of the words' uses, and arrays with their types.
+_TOTALS = ("all_uses", "used_words", "words_used_once")
+_ARRAYS = {"hash": np.int64, "uses": np.int64, "lengths": np.int32, "source": np.int32, "target": np.int32, "piece": np.int32}
 
 _BYTE = np.uint64(0x100000001B3)
 _FINAL = np.uint64(0x9E3779B97F4A7C15)
@@ -51,20 +57,64 @@ def vocabulary_pieces(vocabulary: str) -> list[tuple[bytes, bool]]:
     return [(bytes(spelled[c] for c in name), final) for name, final in pieces if name]
 
 
-def _path_sums(starts: np.ndarray, ends: np.ndarray, scores: np.ndarray, size: int) -> np.ndarray:
-    """Logarithm of the summed weights of all paths from place 0 to each place up to ``size``."""
-    order, sums = np.argsort(ends, kind="stable"), [0.0] + [-math.inf] * size
-    for start, end, score in zip(starts[order].tolist(), ends[order].tolist(), scores[order].tolist()):
-        less, more = sorted((sums[start] + score, sums[end]))
-        sums[end] = more + math.log1p(math.exp(less - more)) if less > -math.inf else more
-    return np.array(sums)
-
+class Lattice:
+    """All segmentations of several words, as edges between places.
 
-class PieceLattice:
-    """Marginal log-probability of words over all segmentations into pieces."""
+    The words lie longest first. Place ``starts[k] + w`` is the one after ``k``
+    bytes of word ``w``, so a step from one ``k`` to the next covers one range
+    of places, and every edge comes after those that lead to its source.
+    Edges are sorted by target.
+    """
 
-    def __init__(self, pieces: list[tuple[bytes, bool]], scores: np.ndarray):
-        self.scores = scores
+    def __init__(self, lengths: np.ndarray, source: np.ndarray, target: np.ndarray, piece: np.ndarray):
+        self.lengths, self.source, self.target, self.piece = lengths, source, target, piece
+        self.starts = _place_starts(lengths)
+        self.ends = self.starts[lengths] + np.arange(len(lengths))
+        self.first = np.flatnonzero(np.diff(target, prepend=-1))
+        self.many = np.diff(self.first, append=len(target))
+        edges, places = np.searchsorted(target, self.starts), np.searchsorted(target[self.first], self.starts)
+        self.steps = [*zip(edges[1:].tolist(), edges[2:].tolist(), places[1:].tolist(), places[2:].tolist())]
+
+    def _forward(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Logarithm of the summed weights of all paths to each place, and over each edge."""
+        sums, paths = np.full(self.starts[-1], -np.inf), scores[self.piece]
+        sums[: len(self.lengths)] = 0
+        with np.errstate(divide="ignore"):
+            for start, end, first, last in self.steps:
+                if start == end:
+                    continue
+                paths[start:end] += sums[self.source[start:end]]
+                path, opens = paths[start:end], self.first[first:last] - start
+                most = np.maximum(np.maximum.reduceat(path, opens), -1e300)
+                weights = np.exp(path - np.repeat(most, self.many[first:last]))
+                sums[self.target[self.first[first:last]]] = most + np.log(np.add.reduceat(weights, opens))
+        return sums, paths
+
+    def log_probability(self, scores: np.ndarray) -> np.ndarray:
+        """Natural logarithm of the probability of each word, given that of each piece."""
+        return self._forward(scores)[0][self.ends]
+
+    def expected_uses(self, scores: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        """How often each piece is used in the ``counted`` words, averaged over their segmentations."""
+        sums, paths = self._forward(scores)
+        uses, passed = np.exp(paths - np.maximum(sums, -1e300)[self.target]), np.zeros(len(sums))
+        passed[self.ends] = counted
+        for start, end, _, _ in reversed(self.steps):
+            uses[start:end] *= passed[self.target[start:end]]
+            np.add.at(passed, self.source[start:end], uses[start:end])
+        return np.bincount(self.piece, uses, len(scores))
+
+
+def _place_starts(lengths: np.ndarray) -> np.ndarray:
+    """First place after each number of bytes, for words sorted from the longest; then the number of places."""
+    reached = len(lengths) - np.searchsorted(lengths[::-1], np.arange(lengths.max(initial=0) + 1))
+    return np.concatenate([[0], np.cumsum(reached)])
+
+
+class PieceFinder:
+    """Finds the pieces of a vocabulary in words."""
+
+    def __init__(self, pieces: list[tuple[bytes, bool]]):
         keys = np.zeros(len(pieces), np.uint64)
         for k, (piece, final) in enumerate(pieces):
             key = 0
@@ -73,79 +123,28 @@ class PieceLattice:
             keys[k] = (key + final * int(_FINAL)) & 0xFFFFFFFFFFFFFFFF
         self.index = HashIndex(mix(keys))
         self.lengths = frozenset(len(piece) for piece, _ in pieces)
-        self.longest = max(self.lengths, default=0)
-
-    def _edges(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """(start, end, words that have a piece there, the pieces) for words of one length, by end and then start."""
-        length = words.shape[1]
-        for end in range(1, length + 1):
-            key, power = np.zeros(len(words), np.uint64), np.ones(1, np.uint64)
-            for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
-                key = key + (words[:, start].astype(np.uint64) + np.uint64(1)) * power
-                power = power * _BYTE
-                if end - start not in self.lengths:
-                    continue
-                piece = self.index.find(mix(key + _FINAL if end == length else key))
-                there = np.flatnonzero(piece >= 0)
-                if len(there):
-                    yield start, end, there, piece[there]
-
-    def _forward(self, words: np.ndarray, edges: Iterable[tuple[int, int, np.ndarray, np.ndarray]]) -> np.ndarray:
-        forward = np.full((words.shape[1] + 1, len(words)), -np.inf)
-        forward[0] = 0
-        for start, end, there, piece in edges:
-            forward[end, there] = np.logaddexp(forward[end, there], forward[start, there] + self.scores[piece])
-        return forward
-
-    def _long_edges(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Starts, ends and pieces of all edges of one word, found for all places of the word at once."""
-        values, key, found = word.astype(np.uint64) + np.uint64(1), np.zeros(len(word), np.uint64), []
-        for length in range(1, min(self.longest, len(word)) + 1):
-            key = key[: len(word) - length + 1] * _BYTE + values[length - 1 :]
+
+    def lattice(self, words: pa.Array) -> Lattice:
+        """The lattice of binary ``words``, which are sorted from the longest and not empty."""
+        offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+        values = np.frombuffer(words.buffers()[2], np.uint8)[offsets[0] : offsets[-1]].astype(np.uint64) + np.uint64(1)
+        lengths = np.diff(offsets)
+        starts, word = _place_starts(lengths), np.repeat(np.arange(len(words)), lengths)
+        before = np.arange(len(values)) - np.repeat(offsets[:-1] - offsets[0], lengths)
+        left = np.repeat(lengths, lengths) - before
+        at, key, found = np.arange(len(values)), np.zeros(len(values), np.uint64), []
+        for length in range(1, max(self.lengths, default=0) + 1):
+            more = left[at] >= length
+            at = at[more]
+            key = key[more] * _BYTE + values[at + (length - 1)]
             if length in self.lengths:
-                piece = self.index.find(mix(np.append(key[:-1], key[-1:] + _FINAL)))
-                start = np.flatnonzero(piece >= 0)
-                found.append((start, start + length, piece[start]))
-        starts, ends, pieces = (np.concatenate(part) for part in zip(*found))
-        return starts, ends, pieces
-
-    def _long_uses(self, word: np.ndarray) -> np.ndarray:
-        starts, ends, pieces = self._long_edges(word)
-        scores, size = self.scores[pieces], len(word)
-        forward, backward = _path_sums(starts, ends, scores, size), _path_sums(size - ends, size - starts, scores, size)[::-1]
-        return np.bincount(pieces, np.exp(forward[starts] + scores + backward[ends] - forward[-1]), len(self.scores))
-
-    def log_probability(self, words: np.ndarray) -> np.ndarray:
-        """Natural logarithm of the probability of each word; ``words`` is a matrix of bytes."""
-        if words.shape[1] > SHORT_WORD:
-            edges = (self._long_edges(word) for word in words)
-            return np.array([_path_sums(starts, ends, self.scores[pieces], words.shape[1])[-1] for starts, ends, pieces in edges])
-        return self._forward(words, self._edges(words))[-1]
-
-    def expected_uses(self, words: np.ndarray) -> np.ndarray:
-        """How often each piece is used in the words, averaged over their segmentations."""
-        if words.shape[1] > SHORT_WORD:
-            return sum(self._long_uses(word) for word in words)
-        edges, uses = list(self._edges(words)), np.zeros(len(self.scores))
-        forward = self._forward(words, edges)
-        backward = np.full_like(forward, -np.inf)
-        backward[-1] = 0
-        for start, end, there, piece in reversed(edges):
-            path = self.scores[piece] + backward[end, there]
-            uses += np.bincount(piece, np.exp(forward[start, there] + path - forward[-1, there]), len(uses))
-            backward[start, there] = np.logaddexp(backward[start, there], path)
-        return uses
-
-
-def _by_length(spelled: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Words of each length as (their places, a matrix of bytes), at most 2^14 words and about 1 MB at a time."""
-    offsets = np.frombuffer(spelled.buffers()[1], np.int32)[spelled.offset : spelled.offset + len(spelled) + 1].astype(np.int64)
-    data, lengths = np.frombuffer(spelled.buffers()[2], np.uint8), np.diff(offsets)
-    for length in np.unique(lengths):
-        of_length, step = np.flatnonzero(lengths == length), min(1 << 14, max(1, (1 << 20) // max(1, length)))
-        for at in range(0, len(of_length), step):
-            places = of_length[at : at + step]
-            yield places, data[offsets[places][:, None] + np.arange(length)]
+                piece = self.index.find(mix(key + (left[at] == length) * _FINAL))
+                there = piece >= 0
+                begin, piece = at[there], piece[there]
+                found.append((starts[before[begin]] + word[begin], starts[before[begin] + length] + word[begin], piece))
+        source, target, piece = (np.concatenate(part) for part in zip(*found))
+        order = np.argsort(target, kind="stable")
+        return Lattice(lengths, source[order], target[order], piece[order])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,23 +157,45 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), words.spelled(first), pa.array(uses)], names=["hash", "word", "uses"])
 
 
-def _fit_pieces(words: DataFrame, pieces: list[tuple[bytes, bool]]) -> np.ndarray:
-    """Log-probability of each piece, fitted to the distinct ``word`` values."""
+def _find_lattices(pieces: list[tuple[bytes, bool]]):
+    """Arrow function: the lattices of blocks of words, with the words' hashes and uses and the totals of each block."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = PieceFinder(pieces)
+        for batch in text_slices(batches, "word", LATTICE_BYTES):
+            batch = batch.take(pc.sort_indices(pc.binary_length(batch["word"]), [("", "descending")]))
+            lattice, uses = finder.lattice(batch["word"]), batch["uses"].to_numpy()
+            arrays = [batch["hash"].to_numpy(), uses, *(of.astype(np.int32) for of in (lattice.lengths, lattice.source, lattice.target, lattice.piece))]
+            totals = [int(uses.sum()), int((uses > 0).sum()), int((uses == 1).sum())]
+            yield pa.RecordBatch.from_arrays([pa.array([of]) for of in totals + [of.tobytes() for of in arrays]], names=[*_TOTALS, *_ARRAYS])
+
+    return find
+
+
+def _lattices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, Lattice]]:
+    """Hashes, uses and lattice of each stored block of words."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            arrays = [np.frombuffer(batch[name][row].as_buffer(), of) for name, of in _ARRAYS.items()]
+            yield arrays[0], arrays[1], Lattice(*arrays[2:])
+
+
+def _fit_pieces(lattices: DataFrame, pieces: list[tuple[bytes, bool]]) -> np.ndarray:
+    """Log-probability of each piece, fitted to the distinct words of the training texts."""
     lengths = np.array([len(piece) for piece, _ in pieces])
     scores = -2.0 * lengths
     for _ in range(FITTING_ROUNDS):
         scores = scores - np.log(np.exp(scores).sum())
 
         def expect(batches: Iterator[pa.RecordBatch], scores=scores) -> Iterator[pa.RecordBatch]:
-            lattice, uses = PieceLattice(pieces, scores), np.zeros(len(pieces))
-            for batch in batches:
-                for _, words_ in _by_length(batch["word"]):
-                    uses += lattice.expected_uses(words_)
-            used = np.flatnonzero(uses)
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used])], names=["piece", "uses"])
+            expected = np.zeros(len(scores))
+            for _, uses, lattice in _lattices(batches):
+                expected += lattice.expected_uses(scores, uses > 0)
+            used = np.flatnonzero(expected)
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(expected[used])], names=["piece", "uses"])
 
         uses = np.full(len(pieces), 1e-3)
-        for piece, total in words.select("word").mapInArrow(expect, "piece long, uses double").groupBy("piece").agg(F.sum("uses")).collect():
+        for piece, total in lattices.select(*_ARRAYS).mapInArrow(expect, "piece long, uses double").groupBy("piece").agg(F.sum("uses")).collect():
             uses[piece] += total
         scores = np.log(uses / uses.sum())
     return scores
@@ -220,23 +241,22 @@ def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("training", F.lit(False)).alias("training"), "text")
     pieces = vocabulary_pieces(vocabulary)
     counted = docs.select("training", "text").mapInArrow(_count_words, "hash long, word binary, uses long")
-    words = written(counted.groupBy("hash", "word").agg(F.sum("uses").alias("uses")), "word-counts")
+    words = counted.groupBy("hash", "word").agg(F.sum("uses").alias("uses"))
+    schema = ", ".join([*(f"{name} long" for name in _TOTALS), *(f"{name} binary" for name in _ARRAYS)])
+    lattices = written(words.mapInArrow(_find_lattices(pieces), schema), "word-lattices", **{"parquet.block.size": LATTICE_FILE_BYTES})
     texts = docs.where("training").count()
-    uses, distinct, once = words.agg(F.sum("uses"), F.count_if(F.col("uses") > 0), F.count_if(F.col("uses") == 1)).first()
-    total, distinct, spare = (uses or 0) + texts, distinct + (texts > 0), max(1, once)
-    scores = _fit_pieces(words.where("uses > 0"), pieces)
+    total, distinct, once = (of or 0 for of in lattices.agg(*map(F.sum, _TOTALS)).first())
+    total, distinct, spare = total + texts, distinct + (texts > 0), max(1, once)
+    scores = _fit_pieces(lattices, pieces)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = PieceLattice(pieces, scores)
-        for batch in batches:
-            spelled, count = np.zeros(batch.num_rows), batch["uses"].to_numpy()
-            for places, words_ in _by_length(batch["word"]):
-                spelled[places] += lattice.log_probability(words_)
-            model = np.logaddexp(np.log(np.maximum(count, 1e-300)), np.log(spare) + spelled) - np.log(total + spare)
-            base = np.log10((count + 1) / (total + distinct + 1))
-            yield pa.RecordBatch.from_arrays([batch["hash"], batch["uses"], pa.array(base), pa.array(model / np.log(10))], names=["hash", "uses", "base", "model"])
-
-    words = written(words.mapInArrow(spell, "hash long, uses long, base double, model double"), "word-scores")
+        for hashes, uses, lattice in _lattices(batches):
+            spelled = lattice.log_probability(scores)
+            model = np.logaddexp(np.log(np.maximum(uses, 1e-300)), np.log(spare) + spelled) - np.log(total + spare)
+            base = np.log10((uses + 1) / (total + distinct + 1))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (hashes, uses, base, model / np.log(10)))], names=["hash", "uses", "base", "model"])
+
+    words = written(lattices.select(*_ARRAYS).mapInArrow(spell, "hash long, uses long, base double, model double"), "word-scores")
     top = words.orderBy(F.desc("uses"), "hash").limit(FREQUENT_WORDS).toArrow()
     known = (top["uses"].to_numpy() > 0).astype(np.float64)
     frequent = docs.sparkSession.sparkContext.broadcast((top["hash"].to_numpy().view(np.uint64), known, top["base"].to_numpy(), top["model"].to_numpy()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import re
 import random
 import zlib
@@ -144,6 +145,19 @@ def test_likelihood_counts_and_is_finite(docs, rows, vocabulary_path):
     assert all(got[i].n_tokens == len(t) for i, t in tokens.items())
 
 
+def test_base_score_equals_brute_force(spark, vocabulary_path):
+    texts = ["one two Two\tthree", "two four", "", None, "five \u00c9t\u00e9 one", "two \u00a0 six"]
+    docs = spark.createDataFrame([(i, text, i not in (2, 5)) for i, text in enumerate(texts)], "doc_id long, text string, training boolean")
+    tokens = [[*(word.lower() if word.isascii() else word for word in WORD.findall(text or "")), None] for text in texts]
+    seen = Counter(token for i in (0, 1, 3, 4) for token in tokens[i])
+    total = seen.total()
+    for row in likelihood.score_texts(docs, word_pieces.read_vocabulary(vocabulary_path)).collect():
+        of = tokens[row.doc_id]
+        base = sum(math.log10((seen[token] + 1) / (total + len(seen) + 1)) for token in of)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(of), sum(token in seen for token in of), total)
+        assert row.base_score == pytest.approx(base)
+
+
 def test_repeated_rows_have_equal_likelihoods(spark, vocabulary_path, monkeypatch):
     monkeypatch.setattr(likelihood, "FREQUENT_WORDS", 2)
     rows = [(1, "one two three two", True), (2, "five six seven", True), (2, "five six seven", True), (3, "five six seven", True)]
@@ -156,11 +170,11 @@ def test_repeated_rows_have_equal_likelihoods(spark, vocabulary_path, monkeypatc
 def test_subword_lattice_adds_up_all_segmentations():
     pieces = [(b"a", False), (b"b", False), (b"ab", False), (b"a", True), (b"b", True), (b"ab", True)]
     chance = np.array([0.1, 0.2, 0.1, 0.2, 0.3, 0.1])
-    lattice = likelihood.PieceLattice(pieces, np.log(chance))
-    word = np.frombuffer(b"abab", np.uint8)[None, :]
+    lattice = likelihood.PieceFinder(pieces).lattice(pa.array([b"abab", b"ab"]))
     inner, final = {b"a": 0.1, b"b": 0.2, b"ab": 0.1}, {b"b": 0.3, b"ab": 0.1}
     start = inner[b"a"] * inner[b"b"] + inner[b"ab"]
-    assert np.exp(lattice.log_probability(word)[0]) == pytest.approx(start * (inner[b"a"] * final[b"b"] + final[b"ab"]))
+    ending = inner[b"a"] * final[b"b"] + final[b"ab"]
+    assert np.exp(lattice.log_probability(np.log(chance))) == pytest.approx([start * ending, ending])
 
 
 def test_long_words_and_pieces_are_spelled_whole(vocabulary_path):
@@ -170,12 +184,11 @@ def test_long_words_and_pieces_are_spelled_whole(vocabulary_path):
     chance, sums = np.array([0.4, 0.2, 0.3, 0.1]), [1.0]
     for end in range(1, 100):
         sums.append(0.4 * sums[end - 1] + (0.2 * sums[end - 13] if end >= 13 else 0))
-    lattice = likelihood.PieceLattice(pieces, np.log(chance))
     for size in (20, 64, 65, 100):
-        [(_, word)] = likelihood._by_length(pa.array([b"a" * size]))
+        lattice = likelihood.PieceFinder(pieces).lattice(pa.array([b"a" * size]))
         expected = 0.3 * sums[size - 1] + (0.1 * sums[size - 70] if size >= 70 else 0)
-        assert np.exp(lattice.log_probability(word)[0]) == pytest.approx(expected)
-        assert lattice.expected_uses(word) @ [1, 13, 1, 70] == pytest.approx(size)
+        assert np.exp(lattice.log_probability(np.log(chance))[0]) == pytest.approx(expected)
+        assert lattice.expected_uses(np.log(chance), np.array([True])) @ [1, 13, 1, 70] == pytest.approx(size)
 
 
 def test_empty_tables(no_docs, vocabulary_path, scratch):
