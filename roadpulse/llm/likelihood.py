@@ -41,7 +41,7 @@ LATTICE_FILE_BYTES = 16 << 20
 
 #: What is stored of each block of lattices: totals of the words' uses, and arrays with their types.
 _TOTALS = ("all_uses", "used_words", "words_used_once")
-_ARRAYS = {"hash": np.int64, "uses": np.int64, "lengths": np.int32, "source": np.int32, "target": np.int32, "piece": np.int32}
+_ARRAYS = {"hash": np.int64, "uses": np.int64, "lengths": np.int32, "arriving": np.uint16, "piece": np.int32}
 
 _BYTE = np.uint64(0x100000001B3)
 _FINAL = np.uint64(0x9E3779B97F4A7C15)
@@ -63,13 +63,18 @@ class Lattice:
     The words lie longest first. Place ``starts[k] + w`` is the one after ``k``
     bytes of word ``w``, so a step from one ``k`` to the next covers one range
     of places, and every edge comes after those that lead to its source.
-    Edges are sorted by target.
+    ``piece`` names the piece of each edge, sorted by the place where it ends;
+    ``arriving`` is the number of edges that end at each place. The length of
+    its piece tells where an edge begins.
     """
 
-    def __init__(self, lengths: np.ndarray, source: np.ndarray, target: np.ndarray, piece: np.ndarray):
-        self.lengths, self.source, self.target, self.piece = lengths, source, target, piece
-        self.starts = _place_starts(lengths)
+    def __init__(self, lengths: np.ndarray, arriving: np.ndarray, piece: np.ndarray, piece_lengths: np.ndarray):
+        self.lengths, self.arriving, self.piece, self.starts = lengths, arriving, piece, _place_starts(lengths)
         self.ends = self.starts[lengths] + np.arange(len(lengths))
+        after = np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
+        self.target = target = np.repeat(np.arange(len(arriving)), arriving)
+        after = after[target]
+        self.source = target - self.starts[after] + self.starts[after - piece_lengths[piece]]
         self.first = np.flatnonzero(np.diff(target, prepend=-1))
         self.many = np.diff(self.first, append=len(target))
         edges, places = np.searchsorted(target, self.starts), np.searchsorted(target[self.first], self.starts)
@@ -122,7 +127,7 @@ class PieceFinder:
                 key = (key * int(_BYTE) + byte + 1) & 0xFFFFFFFFFFFFFFFF
             keys[k] = (key + final * int(_FINAL)) & 0xFFFFFFFFFFFFFFFF
         self.index = HashIndex(mix(keys))
-        self.lengths = frozenset(len(piece) for piece, _ in pieces)
+        self.lengths = np.array([len(piece) for piece, _ in pieces])
 
     def lattice(self, words: pa.Array) -> Lattice:
         """The lattice of binary ``words``, which are sorted from the longest and not empty."""
@@ -132,19 +137,19 @@ class PieceFinder:
         starts, word = _place_starts(lengths), np.repeat(np.arange(len(words)), lengths)
         before = np.arange(len(values)) - np.repeat(offsets[:-1] - offsets[0], lengths)
         left = np.repeat(lengths, lengths) - before
-        at, key, found = np.arange(len(values)), np.zeros(len(values), np.uint64), []
-        for length in range(1, max(self.lengths, default=0) + 1):
+        at, key, found, used = np.arange(len(values)), np.zeros(len(values), np.uint64), [], frozenset(self.lengths.tolist())
+        for length in range(1, max(used, default=0) + 1):
             more = left[at] >= length
             at = at[more]
             key = key[more] * _BYTE + values[at + (length - 1)]
-            if length in self.lengths:
+            if length in used:
                 piece = self.index.find(mix(key + (left[at] == length) * _FINAL))
                 there = piece >= 0
                 begin, piece = at[there], piece[there]
-                found.append((starts[before[begin]] + word[begin], starts[before[begin] + length] + word[begin], piece))
-        source, target, piece = (np.concatenate(part) for part in zip(*found))
-        order = np.argsort(target, kind="stable")
-        return Lattice(lengths, source[order], target[order], piece[order])
+                found.append((starts[before[begin] + length] + word[begin], piece))
+        target, piece = (np.concatenate(part) for part in zip(*found))
+        arriving = np.bincount(target, minlength=starts[-1])
+        return Lattice(lengths, arriving, piece[np.argsort(target, kind="stable")], self.lengths)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,36 +170,36 @@ def _find_lattices(pieces: list[tuple[bytes, bool]]):
         for batch in text_slices(batches, "word", LATTICE_BYTES):
             batch = batch.take(pc.sort_indices(pc.binary_length(batch["word"]), [("", "descending")]))
             lattice, uses = finder.lattice(batch["word"]), batch["uses"].to_numpy()
-            arrays = [batch["hash"].to_numpy(), uses, *(of.astype(np.int32) for of in (lattice.lengths, lattice.source, lattice.target, lattice.piece))]
             totals = [int(uses.sum()), int((uses > 0).sum()), int((uses == 1).sum())]
-            yield pa.RecordBatch.from_arrays([pa.array([of]) for of in totals + [of.tobytes() for of in arrays]], names=[*_TOTALS, *_ARRAYS])
+            arrays = zip([batch["hash"].to_numpy(), uses, lattice.lengths, lattice.arriving, lattice.piece], _ARRAYS.values())
+            stored = [pa.array([of]) for of in totals + [values.astype(kind).tobytes() for values, kind in arrays]]
+            yield pa.RecordBatch.from_arrays(stored, names=[*_TOTALS, *_ARRAYS])
 
     return find
 
 
-def _lattices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, Lattice]]:
+def _lattices(batches: Iterator[pa.RecordBatch], piece_lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, Lattice]]:
     """Hashes, uses and lattice of each stored block of words."""
     for batch in batches:
         for row in range(batch.num_rows):
             arrays = [np.frombuffer(batch[name][row].as_buffer(), of) for name, of in _ARRAYS.items()]
-            yield arrays[0], arrays[1], Lattice(*arrays[2:])
+            yield arrays[0], arrays[1], Lattice(*arrays[2:], piece_lengths)
 
 
-def _fit_pieces(lattices: DataFrame, pieces: list[tuple[bytes, bool]]) -> np.ndarray:
-    """Log-probability of each piece, fitted to the distinct words of the training texts."""
-    lengths = np.array([len(piece) for piece, _ in pieces])
+def _fit_pieces(lattices: DataFrame, lengths: np.ndarray) -> np.ndarray:
+    """Log-probability of each piece, fitted to the distinct words of the training texts; ``lengths`` are those of the pieces."""
     scores = -2.0 * lengths
     for _ in range(FITTING_ROUNDS):
         scores = scores - np.log(np.exp(scores).sum())
 
         def expect(batches: Iterator[pa.RecordBatch], scores=scores) -> Iterator[pa.RecordBatch]:
             expected = np.zeros(len(scores))
-            for _, uses, lattice in _lattices(batches):
+            for _, uses, lattice in _lattices(batches, lengths):
                 expected += lattice.expected_uses(scores, uses > 0)
             used = np.flatnonzero(expected)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(expected[used])], names=["piece", "uses"])
 
-        uses = np.full(len(pieces), 1e-3)
+        uses = np.full(len(lengths), 1e-3)
         for piece, total in lattices.select(*_ARRAYS).mapInArrow(expect, "piece long, uses double").groupBy("piece").agg(F.sum("uses")).collect():
             uses[piece] += total
         scores = np.log(uses / uses.sum())
@@ -247,10 +252,11 @@ def score_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     texts = docs.where("training").count()
     total, distinct, once = (of or 0 for of in lattices.agg(*map(F.sum, _TOTALS)).first())
     total, distinct, spare = total + texts, distinct + (texts > 0), max(1, once)
-    scores = _fit_pieces(lattices, pieces)
+    lengths = np.array([len(piece) for piece, _ in pieces])
+    scores = _fit_pieces(lattices, lengths)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes, uses, lattice in _lattices(batches):
+        for hashes, uses, lattice in _lattices(batches, lengths):
             spelled = lattice.log_probability(scores)
             model = np.logaddexp(np.log(np.maximum(uses, 1e-300)), np.log(spare) + spelled) - np.log(total + spare)
             base = np.log10((uses + 1) / (total + distinct + 1))
