@@ -29,7 +29,7 @@ from roadpulse.sources.tables import (
     executor_log,
     speed_readings,
 )
-from roadpulse.streaming import feeds
+from roadpulse.streaming import alerts, feeds
 from roadpulse.streaming import impact as impact_stream
 
 PREPARED_COLUMNS = (
@@ -160,6 +160,10 @@ def collision_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents.collision_hour_profile(collision_reports(spark, tables_dir))
 
 
+def recover_collision_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incidents.recover_positions(collision_reports(spark, tables_dir))
+
+
 def top_collision_streets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents.top_collision_streets(collision_reports(spark, tables_dir))
 
@@ -479,3 +483,13 @@ def streaming_incident_impact(spark: SparkSession, tables_dir: str) -> DataFrame
     )
     query.awaitTermination()
     return read_stored(spark, result, impact.IMPACT_SCHEMA).select(*IMPACT_OUTPUT_COLUMNS)
+
+
+def streaming_slowdown_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run both feeds through the alert stream until caught up; return the alerts that hold."""
+    base = run_dir(spark, "streaming_slowdown_alerts")
+    matches, raised, checkpoint = (os.path.join(base, name) for name in ("matches", "alerts", "checkpoint"))
+    speeds = _stream_of(spark, tables_dir, SPEED_READINGS, speed_readings)
+    reports = _stream_of(spark, tables_dir, COLLISION_REPORTS, collision_reports)
+    alerts.start_slowdown_alerts(speeds, reports, _grid(spark, tables_dir), matches, raised, checkpoint).awaitTermination()
+    return alerts.current_alerts(spark, raised)

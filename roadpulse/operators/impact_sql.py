@@ -282,3 +282,17 @@ FROM levels
 PUBLISH_IMPACT_VERSIONS = " UNION ALL ".join(
     f"SELECT {version} AS version, * FROM ({INCIDENT_IMPACT.replace('2022-10-31', last_day)})" for version, last_day in ((1, "2021-10-31"), (2, "2022-10-31"))
 )
+
+
+SLOWDOWN_ALERTS = f"""
+WITH {IMPACT_CTES},
+slow AS (
+    SELECT {_KEY}, link_id, p.speed_15min_before, m.speed,
+           crash_timestamp + to_seconds(CAST(round(m.minutes_offset * 60) AS BIGINT)) AS reading_time
+    FROM matches m JOIN per_link p USING ({_KEY}, link_id)
+    WHERE m.minutes_offset > 0 AND m.speed < 0.5 * p.speed_15min_before
+)
+SELECT {_KEY}, link_id, speed_15min_before, reading_time AS alert_time, speed AS alert_speed
+FROM slow
+QUALIFY row_number() OVER (PARTITION BY {_KEY}, link_id ORDER BY reading_time, speed) = 1
+"""

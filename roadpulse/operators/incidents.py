@@ -83,6 +83,29 @@ def coincident_reports(raw: DataFrame, period: Period = Period()) -> DataFrame:
     return agg.where(F.col("reports") >= 2)
 
 
+def recover_positions(raw: DataFrame) -> DataFrame:
+    """Each report without a usable position, with the usual position of reports from the same street crossing.
+
+    A position is unusable if a coordinate is missing or both are 0. A crossing
+    is a pair of street names in either order. The medians of latitude and of
+    longitude resist single misplaced reports. They are NULL if the crossing is
+    unknown or no report there has a position. Reports are summed up per
+    crossing and coordinate value before the shuffle, so a busy crossing is no
+    hot spot.
+    """
+    streets = F.array(upper_label("on_street_name"), upper_label("cross_street_name"))
+    crossing = F.when(F.forall(streets, lambda street: street.isNotNull()), F.array_sort(streets))
+    reports = parsed_reports(raw).select("collision_id", "latitude", "longitude", crossing.alias("crossing"))
+    placed = F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & ~((F.col("latitude") == 0) & (F.col("longitude") == 0))
+    usual = reports.where(placed & F.col("crossing").isNotNull()).groupBy("crossing").agg(
+        F.count(F.lit(1)).alias("matching_reports"),
+        F.median("latitude").alias("latitude"),
+        F.median("longitude").alias("longitude"),
+    )
+    found = reports.where(~placed).select("collision_id", "crossing").join(usual, "crossing", "left")
+    return found.select("collision_id", F.coalesce("matching_reports", F.lit(0)).cast("bigint").alias("matching_reports"), "latitude", "longitude")
+
+
 def _timed(raw: DataFrame) -> DataFrame:
     return parsed_reports(raw).where(F.col("crash_timestamp").isNotNull())
 

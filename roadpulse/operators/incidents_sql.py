@@ -126,3 +126,22 @@ WITH counts AS (
 SELECT CAST(row_number() OVER (ORDER BY reports DESC, street) AS INTEGER) AS rank, street, reports
 FROM counts ORDER BY reports DESC, street LIMIT 20
 """
+
+
+RECOVERED_POSITIONS = f"""
+WITH {PARSED_REPORTS},
+placed AS (
+    SELECT collision_id, lat, lon, lat IS NULL OR lon IS NULL OR (lat = 0 AND lon = 0) AS lost,
+           least({upper_label_of('on_street_name')}, {upper_label_of('cross_street_name')}) AS street_a,
+           greatest({upper_label_of('on_street_name')}, {upper_label_of('cross_street_name')}) AS street_b,
+           {upper_label_of('on_street_name')} IS NOT NULL AND {upper_label_of('cross_street_name')} IS NOT NULL AS crossing
+    FROM reports
+),
+usual AS (
+    SELECT street_a, street_b, count(*) AS n, median(CAST(lat AS DOUBLE)) AS lat, median(CAST(lon AS DOUBLE)) AS lon
+    FROM placed WHERE NOT lost AND crossing GROUP BY ALL
+)
+SELECT p.collision_id, coalesce(u.n, 0) AS matching_reports, u.lat AS latitude, u.lon AS longitude
+FROM placed p LEFT JOIN usual u ON p.crossing AND p.street_a = u.street_a AND p.street_b = u.street_b
+WHERE p.lost
+"""

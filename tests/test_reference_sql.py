@@ -34,6 +34,7 @@ CASES = {
     "vehicle_type_counts": (jobs.vehicle_type_counts, incidents_sql.VEHICLE_TYPE_COUNTS),
     "contributing_factor_counts": (jobs.contributing_factor_counts, incidents_sql.CONTRIBUTING_FACTOR_COUNTS),
     "top_collision_streets": (jobs.top_collision_streets, incidents_sql.TOP_COLLISION_STREETS),
+    "recover_collision_positions": (jobs.recover_collision_positions, incidents_sql.RECOVERED_POSITIONS),
     "link_vertices": (jobs.link_vertices, impact_sql.LINK_VERTICES),
     "grid_bounds": (jobs.grid_bounds, impact_sql.GRID_BOUNDS),
     "link_cells": (jobs.link_cells, impact_sql.LINK_CELLS),
@@ -87,6 +88,7 @@ CASES = {
     "streaming_executor_workload": (jobs.streaming_executor_workload, logs_sql.EXECUTOR_WORKLOAD),
     "streaming_collision_counts": (jobs.streaming_collision_counts, incidents_sql.COLLISIONS_PER_MONTH),
     "streaming_incident_impact": (jobs.streaming_incident_impact, impact_sql.INCIDENT_IMPACT),
+    "streaming_slowdown_alerts": (jobs.streaming_slowdown_alerts, impact_sql.SLOWDOWN_ALERTS),
 }
 
 ORDERED = {"executor_workload", "top_collision_streets", "top_slowdown_incidents"}
