@@ -8,7 +8,8 @@
 
 Without the cutoffs each task would have to send k vectors per query; with
 them, little more than k are sent per query in all. Queries are taken
-``QUERY_BLOCK`` at a time, which bounds what is sent to the tasks.
+``QUERY_BLOCK`` at a time, and a block's result is stored before the next one,
+which bounds what the driver holds and sends to the tasks.
 """
 
 from __future__ import annotations
@@ -106,7 +107,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256
         ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"))))
         safe = {r["query_id"]: r["score"] for r in ranked.where(F.col("rank") == k).collect()}
         cutoffs = np.array([safe.get(i, -np.inf) for i in ids.tolist()], np.float64)
-        found.append(vectors.mapInArrow(_local_lists(ids, wanted, cutoffs, k, scale), lists))
+        found.append(written(vectors.mapInArrow(_local_lists(ids, wanted, cutoffs, k, scale), lists), "nearest-lists"))
     if not found:
         return queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
