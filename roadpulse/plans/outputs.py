@@ -6,8 +6,9 @@ Files of a task or job that did not commit stay in ``_temporary`` folders,
 which readers ignore.
 
 Prepared readings are written without a shuffle: the feed arrives roughly in
-time order, so each input split already falls into one or two months and the
-writer's local sort by partition keys keeps the file count low. Impact rows
+time order, so each input split falls into a few months. A task keeps the files
+of all its months open and appends each row to its own, so the long polyline
+texts are never sorted and never spilled (``open_partition_files``). Impact rows
 come out of an aggregation hashed on the incident, which scatters every year
 over every task; they are regrouped by partition keys first, and adaptive
 execution splits a busy year over as many tasks as its bytes call for.
@@ -15,6 +16,9 @@ execution splits a busy year over as many tasks as its bytes call for.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +30,28 @@ from roadpulse.sources.tables import read_collision_csv, read_csv_with_header
 
 READING_PARTITIONS = ("year", "month")
 IMPACT_PARTITIONS = ("year", "region_size")
+#: Partition files that a task keeps open at once: more than ten years of months.
+OPEN_FILES = 150
+#: Bytes that an open file gathers before it writes them out; bounds a task's memory.
+OPEN_FILE_BYTES = 16 << 20
+_OPEN_FILES_KEY = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@contextmanager
+def open_partition_files(spark: SparkSession) -> Iterator[None]:
+    """Let partitioned writes that start inside keep their files open instead of sorting the rows by partition.
+
+    Rows of a task with more than ``OPEN_FILES`` partitions are sorted from there on.
+    """
+    before = spark.conf.get(_OPEN_FILES_KEY, None)
+    spark.conf.set(_OPEN_FILES_KEY, OPEN_FILES)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_OPEN_FILES_KEY)
+        else:
+            spark.conf.set(_OPEN_FILES_KEY, before)
 
 
 def write_partitioned(
@@ -42,8 +68,11 @@ def write_partitioned(
     execution splits large partitions over tasks by the bytes it measures.
     Without, they are written as they are partitioned.
     """
-    written = df.hint("rebalance", *[F.col(c) for c in partition_cols]) if regroup else df
-    written.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+    if regroup:
+        df.hint("rebalance", *[F.col(c) for c in partition_cols]).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+    else:
+        with open_partition_files(df.sparkSession):
+            df.write.mode("overwrite").option("parquet.block.size", OPEN_FILE_BYTES).partitionBy(*partition_cols).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
