@@ -34,7 +34,7 @@ from roadpulse.config import ImpactSettings
 from roadpulse.operators.impact import impact_levels, stack_levels
 from roadpulse.operators.incidents import INCIDENT_KEY, reports_in_period
 from roadpulse.operators.readings import latest_readings, prepare_readings
-from roadpulse.plans.outputs import IMPACT_PARTITIONS, READING_PARTITIONS
+from roadpulse.plans.outputs import IMPACT_PARTITIONS, OPEN_FILE_BYTES, READING_PARTITIONS, open_partition_files
 from roadpulse.session import materialize
 
 PROGRESS_FOLDER = "_progress"
@@ -172,6 +172,12 @@ def _marks(spark: SparkSession, table_path: str, log: str = PROGRESS_FOLDER) ->
     return row["done"], row["begun"]
 
 
+def _append(prepared: DataFrame, table_path: str) -> None:
+    with open_partition_files(prepared.sparkSession):
+        writer = prepared.write.mode("append").option("parquet.block.size", OPEN_FILE_BYTES)
+        writer.partitionBy(*READING_PARTITIONS).parquet(table_path)
+
+
 def append_new_readings(batch_raw: DataFrame, table_path: str) -> int:
     """Prepare the rows of ``batch_raw`` newer than the table's high mark and append them.
 
@@ -195,7 +201,7 @@ def append_new_readings(batch_raw: DataFrame, table_path: str) -> int:
     count = new.count()
     if count:
         _note(spark, table_path, high, "begun")
-        prepared.write.mode("append").partitionBy(*READING_PARTITIONS).parquet(table_path)
+        _append(prepared, table_path)
     _note(spark, table_path, high, "done")
     return count
 

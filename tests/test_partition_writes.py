@@ -6,9 +6,10 @@ import glob
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
-from roadpulse.plans import outputs
+from roadpulse.plans import incremental, outputs
 
 
 def readings(df):
@@ -30,8 +31,14 @@ def ends_when_files_are_open(df, path):
     return df.mapInArrow(batches, df.schema)
 
 
-def test_full_preparation_does_not_sort(spark, scratch):
+@pytest.mark.parametrize("write", ["full", "append"])
+def test_batch_writes_do_not_sort(spark, scratch, write):
     path = os.path.join(scratch, "table")
-    outputs.write_prepared_readings(ends_when_files_are_open(readings(spark.range(0, 50_000, 1, 1)), path), path)
+    rows = ends_when_files_are_open(readings(spark.range(0, 50_000, 1, 1)), path)
+    if write == "full":
+        outputs.write_prepared_readings(rows, path)
+    else:
+        incremental._append(outputs.prepare_readings(rows), path)
     stored = spark.read.parquet(path)
+    assert stored.count() == 50_000
     assert {(r.month, r["count"]) for r in stored.groupBy("month").count().collect()} == {(m, 10_000) for m in range(1, 6)}
