@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadpulse.config import ImpactSettings, Period
 from roadpulse.operators import baseline, clusters, components, distances, forecast, impact, impact_reports, incidents, logs, readings, spatial
 from roadpulse.plans.incremental import read_stored
-from roadpulse.plans.outputs import write_impact_from_prepared, write_incident_impact, write_prepared_readings
+from roadpulse.plans.outputs import open_partition_files, write_impact_from_prepared, write_incident_impact, write_prepared_readings
 from roadpulse.plans.versions import publish_impact, read_all_versions
 from roadpulse.session import materialize, run_dir
 from roadpulse.sources.tables import (
@@ -435,7 +435,8 @@ def streaming_prepare_readings(spark: SparkSession, tables_dir: str) -> DataFram
     base = run_dir(spark, "streaming_prepared_readings")
     sink, checkpoint = os.path.join(base, "table"), os.path.join(base, "checkpoint")
     stream = _stream_of(spark, tables_dir, SPEED_READINGS, speed_readings)
-    feeds.start_prepare_readings(stream, sink, checkpoint).awaitTermination()
+    with open_partition_files(spark):
+        feeds.start_prepare_readings(stream, sink, checkpoint).awaitTermination()
     schema = readings.prepare_readings(speed_readings(spark, tables_dir)).schema
     return read_stored(spark, sink, schema).select(*PREPARED_COLUMNS)
 

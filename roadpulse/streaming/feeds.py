@@ -61,7 +61,10 @@ def start_file_sink(
 
 
 def start_prepare_readings(stream: DataFrame, sink_path: str, checkpoint_path: str, **trigger) -> StreamingQuery:
-    """Prepare raw readings as they arrive into the layout of the batch preparation (year, month)."""
+    """Prepare raw readings as they arrive into the layout of the batch preparation (year, month).
+
+    Run the stream inside ``open_partition_files`` to keep its rows from being sorted by month in every batch.
+    """
     return start_file_sink(prepare_readings(stream), sink_path, checkpoint_path, ("year", "month"), **trigger)
 
 

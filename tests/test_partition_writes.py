@@ -10,6 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.plans import incremental, outputs
+from roadpulse.streaming.feeds import start_prepare_readings
+
+SCHEMA = "reading_id long, speed string, data_as_of string, link_id string, link_points string"
 
 
 def readings(df):
@@ -42,3 +45,12 @@ def test_batch_writes_do_not_sort(spark, scratch, write):
     stored = spark.read.parquet(path)
     assert stored.count() == 50_000
     assert {(r.month, r["count"]) for r in stored.groupBy("month").count().collect()} == {(m, 10_000) for m in range(1, 6)}
+
+
+def test_streamed_write_does_not_sort(spark, scratch):
+    source, path = os.path.join(scratch, "source"), os.path.join(scratch, "table")
+    readings(spark.range(0, 50_000, 1, 1)).write.parquet(source)
+    stream = ends_when_files_are_open(spark.readStream.schema(SCHEMA).parquet(source), path)
+    with outputs.open_partition_files(spark):
+        start_prepare_readings(stream, path, os.path.join(scratch, "checkpoint")).awaitTermination()
+    assert spark.read.parquet(path).count() == 50_000
