@@ -24,9 +24,9 @@ import os
 import time
 from collections.abc import Callable
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,7 +34,7 @@ from roadpulse.config import ImpactSettings
 from roadpulse.operators.impact import impact_levels, stack_levels
 from roadpulse.operators.incidents import INCIDENT_KEY, reports_in_period
 from roadpulse.operators.readings import latest_readings, prepare_readings
-from roadpulse.plans.outputs import IMPACT_PARTITIONS, OPEN_FILE_BYTES, READING_PARTITIONS, open_partition_files
+from roadpulse.plans.outputs import IMPACT_PARTITIONS, OPEN_FILE_BYTES, READING_PARTITIONS, open_partition_files, write_partitioned
 from roadpulse.session import materialize
 
 PROGRESS_FOLDER = "_progress"
@@ -71,12 +71,18 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_cols: tuple[str, ...]) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    with open_partition_files(df.sparkSession):
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("parquet.block.size", OPEN_FILE_BYTES)
+            .partitionBy(*partition_cols)
+            .parquet(path)
+        )
+
+
+def _where_partition(row: Row, partition_cols: tuple[str, ...]) -> Column:
+    return reduce(and_, (F.col(c).eqNullSafe(F.lit(row[c])) for c in partition_cols))
 
 
 def replace_partitions(
@@ -84,20 +90,24 @@ def replace_partitions(
     path: str,
     partition_cols: tuple[str, ...],
     log: str = PROGRESS_FOLDER,
-    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for; ``finish_replacement`` completes it after a stop.
 
     ``df`` may read the table itself: its rows are written out before any
     partition goes. ``arrange`` may deal the rows to the tasks that write the
-    partitions. ``log`` names the folder of the table where the progress is noted.
+    partitions; it gets them stored by partition. ``log`` names the folder of the table where the progress is noted.
     """
     spark = df.sparkSession
     number = max(time.time_ns(), 1 + max((mark or 0 for mark in _marks(spark, path, log))))
     content = os.path.join(path, REPLACEMENTS_FOLDER, f"{number:020d}")
-    df.write.parquet(content)
+    if arrange:
+        write_partitioned(df, content, partition_cols)
+    else:
+        df.write.parquet(content)
     _note(spark, path, number, "begun", log)
-    _overwrite_partitions(arrange(spark.read.schema(df.schema).parquet(content)), path, partition_cols)
+    rows = spark.read.schema(df.schema).parquet(content)
+    _overwrite_partitions(arrange(rows) if arrange else rows, path, partition_cols)
     _note(spark, path, number, "done", log)
     hpath, fs = _file_system(spark, content)
     fs.delete(hpath, True)
@@ -124,6 +134,14 @@ def _crowded_partitions(spark: SparkSession, path: str, partition_cols: tuple[st
     return sizes.where("small > 1").select(*partition_cols, "files").collect()
 
 
+def _gathered(rows: DataFrame, crowded: list[Row], partition_cols: tuple[str, ...], shrink: int) -> DataFrame:
+    """Every crowded partition in as many tasks as it shall have files; whole files go to a task, without a shuffle."""
+    parts = [rows.where(_where_partition(row, partition_cols)).coalesce(max(1, row["files"] // shrink)) for row in crowded]
+    while len(parts) > 1:
+        parts = [reduce(DataFrame.union, parts[i : i + 2]) for i in range(0, len(parts), 2)]
+    return parts[0]
+
+
 def compact_partitions(
     spark: SparkSession, path: str, key: str, partition_cols: tuple[str, ...] = READING_PARTITIONS, file_bytes: int = FILE_BYTES
 ) -> int:
@@ -132,23 +150,21 @@ def compact_partitions(
     Afterwards each partition has at most one file smaller than half of
     ``file_bytes``. Partitions that are so already stay untouched, so a second run
     changes nothing. After a stop the next run first completes what was begun.
-    Appends keep their own progress and go on as before. Rows are dealt to the
-    files of their partition by a hash of ``key``. Returns how many partitions
-    were merged. Do not append or read during a run.
+    Appends keep their own progress and go on as before. Files are merged whole,
+    so no row is shuffled and ``key``, the table's key, plays no part in it.
+    Returns how many partitions were merged. Do not append or read during a run.
     """
     if not table_exists(spark, path):
         return 0
     finish_replacement(spark, path, partition_cols, COMPACTIONS_FOLDER)
-    merged = set()
-    # merged files can compress better than foreseen and be small again; there are fewer each time
+    merged, shrink = set(), 1
+    # merged files can be small again if they compress better or are uneven; each pass makes fewer
     while crowded := _crowded_partitions(spark, path, partition_cols, file_bytes):
-        wanted, files = F.lit(False), F.lit(1)
-        for row in crowded:
-            here = reduce(and_, (F.col(c).eqNullSafe(F.lit(row[c])) for c in partition_cols))
-            wanted, files = wanted | here, F.when(here, F.lit(row["files"])).otherwise(files)
-        arrange = lambda rows, files=files: rows.repartition(*partition_cols, F.pmod(F.xxhash64(key), files))
+        wanted = reduce(or_, (_where_partition(row, partition_cols) for row in crowded))
+        arrange = lambda rows, crowded=crowded, shrink=shrink: _gathered(rows, crowded, partition_cols, shrink)
         replace_partitions(spark.read.parquet(path).where(wanted), path, partition_cols, COMPACTIONS_FOLDER, arrange)
         merged |= {tuple(row[c] for c in partition_cols) for row in crowded}
+        shrink *= 2
     return len(merged)
 
 

@@ -34,7 +34,11 @@ IMPACT_PARTITIONS = ("year", "region_size")
 OPEN_FILES = 150
 #: Bytes that an open file gathers before it writes them out; bounds a task's memory.
 OPEN_FILE_BYTES = 16 << 20
-_OPEN_FILES_KEY = "spark.sql.maxConcurrentOutputFileWriters"
+_WRITE_SETTINGS = {
+    "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES),
+    # a union of parts with one task each keeps these tasks, instead of one task for all
+    "spark.sql.unionOutputPartitioning": "false",
+}
 
 
 @contextmanager
@@ -43,15 +47,17 @@ def open_partition_files(spark: SparkSession) -> Iterator[None]:
 
     Rows of a task with more than ``OPEN_FILES`` partitions are sorted from there on.
     """
-    before = spark.conf.get(_OPEN_FILES_KEY, None)
-    spark.conf.set(_OPEN_FILES_KEY, OPEN_FILES)
+    before = {key: spark.conf.get(key, None) for key in _WRITE_SETTINGS}
+    for key, value in _WRITE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(_OPEN_FILES_KEY)
-        else:
-            spark.conf.set(_OPEN_FILES_KEY, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def write_partitioned(

@@ -34,14 +34,16 @@ def ends_when_files_are_open(df, path):
     return df.mapInArrow(batches, df.schema)
 
 
-@pytest.mark.parametrize("write", ["full", "append"])
+@pytest.mark.parametrize("write", ["full", "append", "overwrite"])
 def test_batch_writes_do_not_sort(spark, scratch, write):
     path = os.path.join(scratch, "table")
     rows = ends_when_files_are_open(readings(spark.range(0, 50_000, 1, 1)), path)
     if write == "full":
         outputs.write_prepared_readings(rows, path)
-    else:
+    elif write == "append":
         incremental._append(outputs.prepare_readings(rows), path)
+    else:
+        incremental._overwrite_partitions(outputs.prepare_readings(rows), path, outputs.READING_PARTITIONS)
     stored = spark.read.parquet(path)
     assert stored.count() == 50_000
     assert {(r.month, r["count"]) for r in stored.groupBy("month").count().collect()} == {(m, 10_000) for m in range(1, 6)}
@@ -54,3 +56,14 @@ def test_streamed_write_does_not_sort(spark, scratch):
     with outputs.open_partition_files(spark):
         start_prepare_readings(stream, path, os.path.join(scratch, "checkpoint")).awaitTermination()
     assert spark.read.parquet(path).count() == 50_000
+
+
+def test_merged_files_come_from_tasks_of_their_own(spark, scratch):
+    path = os.path.join(scratch, "table")
+    for first in (0, 100):
+        incremental.append_new_readings(readings(spark.range(first, first + 100)), path)
+    before = sorted(spark.read.parquet(path).collect())
+    assert incremental.compact_partitions(spark, path, "reading_id") == 5
+    merged = glob.glob(os.path.join(path, "year=*", "month=*", "*.parquet"))
+    assert len({os.path.basename(file).split("-")[1] for file in merged}) == len(merged) == 5
+    assert sorted(spark.read.parquet(path).collect()) == before
