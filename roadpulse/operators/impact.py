@@ -160,9 +160,14 @@ def impact_levels(
     return levels_of(readings_in_period(raw_readings, settings.period), reports, settings)
 
 
-def levels_of(readings: DataFrame, reports: DataFrame, settings: ImpactSettings = ImpactSettings()) -> ImpactLevels:
-    """Build every level from readings and reports that are already parsed and cut to the period."""
-    grid = grid_of_readings(readings, settings)
+def levels_of(
+    readings: DataFrame, reports: DataFrame, settings: ImpactSettings = ImpactSettings(), grid: LinkGrid | None = None
+) -> ImpactLevels:
+    """Build every level from readings and reports that are already parsed and cut to the period.
+
+    ``grid`` is that of the readings, if it is known already.
+    """
+    grid = grid or grid_of_readings(readings, settings)
     cells = incident_cells(reports, grid, settings)
     pairs = incident_link_pairs(cells, grid.link_cells)
     matches = reading_matches(pairs, readings, settings)

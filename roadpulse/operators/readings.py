@@ -17,6 +17,7 @@ from roadpulse.functions.text import (
     parse_reading_time,
     strip,
 )
+from roadpulse.llm.intermediates import written
 from roadpulse.operators.sequences import with_previous, with_running_max_before, with_running_sum
 from roadpulse.session import materialize
 
@@ -60,6 +61,15 @@ def readings_in_period(raw: DataFrame, period: Period = Period()) -> DataFrame:
     return parsed_readings(raw).where(in_period("reading_time", period))
 
 
+def stored_in_period(raw: DataFrame, period: Period = Period()) -> DataFrame:
+    """``readings_in_period`` from a written copy, for jobs that read them several times.
+
+    Each text is parsed once, while the copy is written; later passes read only
+    the columns that they need.
+    """
+    return written(parsed_readings(raw), "parsed_readings").where(in_period("reading_time", period))
+
+
 def prepare_readings(raw: DataFrame) -> DataFrame:
     """The raw feed with a parsed ``data_as_of`` and ``year``/``month`` partition keys.
 

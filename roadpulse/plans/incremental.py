@@ -20,9 +20,11 @@ completes it from that copy before it reads the table.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
 
@@ -31,9 +33,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadpulse.config import ImpactSettings
-from roadpulse.operators.impact import impact_levels, stack_levels
+from roadpulse.operators.impact import levels_of, stack_levels
 from roadpulse.operators.incidents import INCIDENT_KEY, reports_in_period
-from roadpulse.operators.readings import latest_readings, prepare_readings
+from roadpulse.operators.readings import latest_readings, prepare_readings, stored_in_period
+from roadpulse.operators.spatial import LinkGrid, grid_of_readings
 from roadpulse.plans.outputs import IMPACT_PARTITIONS, OPEN_FILE_BYTES, READING_PARTITIONS, open_partition_files, write_partitioned
 from roadpulse.session import materialize
 
@@ -225,8 +228,22 @@ def append_new_readings(batch_raw: DataFrame, table_path: str) -> int:
 # ---------------------------------------------------------------- merges
 
 
+@dataclass(frozen=True)
+class StoredReadings:
+    """Parsed readings of the analysed period and the links' grid, kept for many merges of reports."""
+
+    readings: DataFrame
+    grid: LinkGrid
+
+
+def store_readings(raw_readings: DataFrame, settings: ImpactSettings = ImpactSettings()) -> StoredReadings:
+    """Parse the raw feed once for all later calls of ``merge_incident_impact`` with the same settings."""
+    readings = stored_in_period(raw_readings, settings.period)
+    return StoredReadings(readings, grid_of_readings(readings, settings))
+
+
 def merge_incident_impact(
-    raw_readings: DataFrame,
+    readings: DataFrame | StoredReadings,
     new_reports_raw: DataFrame,
     table_path: str,
     settings: ImpactSettings = ImpactSettings(),
@@ -238,8 +255,11 @@ def merge_incident_impact(
     they fall in is rebuilt: its stored rows minus any earlier rows of these
     incidents, plus their new rows. Other years are not touched. Returns the
     rebuilt years.
+
+    ``readings`` are the raw feed, or what ``store_readings`` made of it: then
+    a merge parses no reading again and reads only times near its incidents.
     """
-    spark = raw_readings.sparkSession
+    spark = new_reports_raw.sparkSession
     key = list(INCIDENT_KEY)
     batch = reports_in_period(new_reports_raw, settings.period).select(*key).distinct()
     finish_replacement(spark, table_path, IMPACT_PARTITIONS)
@@ -248,7 +268,13 @@ def merge_incident_impact(
         known = stored.where(F.col("region_size") == 1000).select(*key)
         batch = batch.join(known, key, "left_anti")
     fresh = materialize(batch)
-    rows = materialize(stack_levels(impact_levels(raw_readings, None, settings, reports=fresh), settings))
+    first, last = fresh.agg(F.min("crash_timestamp"), F.max("crash_timestamp")).first()
+    if first is None:
+        return []
+    known = readings if isinstance(readings, StoredReadings) else store_readings(readings, settings)
+    lead, lag = (dt.timedelta(minutes=m) for m in (settings.lead_minutes, settings.lag_minutes))
+    near = known.readings.where(F.col("reading_time").between(first - lead, last + lag))
+    rows = materialize(stack_levels(levels_of(near, fresh, settings, known.grid), settings))
     years = rows.select("year").distinct()
     if rows.isEmpty():
         return []

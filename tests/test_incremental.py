@@ -16,6 +16,7 @@ from roadpulse.plans.incremental import (
     merge_incident_impact,
     merge_latest_readings,
     read_latest_readings,
+    store_readings,
 )
 from roadpulse.sources.tables import collision_reports, speed_readings
 
@@ -109,6 +110,19 @@ def test_impact_merge_rebuilds_only_changed_years(spark, data_dir, scratch):
     assert differences(_rows(spark.read.parquet(table), columns), expected) == []
 
 
+def test_impact_merges_read_the_feed_once(spark, data_dir, scratch):
+    tables = os.path.join(data_dir, "sf0.001")
+    feed, table = os.path.join(scratch, "feed"), os.path.join(scratch, "impact")
+    speed_readings(spark, tables).write.parquet(feed)
+    reports = collision_reports(spark, tables)
+    stored = store_readings(spark.read.parquet(feed))
+    os.rename(feed, os.path.join(scratch, "gone"))
+    for part in (0, 1, 0):
+        merge_incident_impact(stored, reports.where(F.col("collision_id") % 2 == part), table)
+    expected = stack_levels(impact_levels(speed_readings(spark, tables), reports))
+    assert differences(_rows(spark.read.parquet(table), expected.columns), _rows(expected, expected.columns)) == []
+
+
 def _stop_while_replacing(monkeypatch, keep):
     """Make the next replacement of partitions stop after those that ``keep`` selects, as a killed run would."""
     overwrite = incremental._overwrite_partitions
