@@ -200,12 +200,20 @@ def duplicate_readings(raw: DataFrame) -> DataFrame:
     )
 
 
-def _one_delivery_per_time(raw: DataFrame, keep_last: bool) -> DataFrame:
-    df = timed_readings(raw)
-    row = F.struct("reading_id", "speed", "link_points")
+def one_delivery_per_time(timed: DataFrame, keep_last: bool) -> DataFrame:
+    """One of the ``timed_readings`` per (link, time): that with the greatest ``reading_id``, or the least.
+
+    Polylines are long and few. They are numbered first, so that only their
+    numbers are shuffled with the readings. ``timed`` is read twice.
+    """
+    polylines = timed.select("link_points").distinct().withColumn("polyline", F.monotonically_increasing_id())
+    polylines = written(polylines, "polylines")
+    numbered = timed.join(polylines, timed["link_points"].eqNullSafe(polylines["link_points"])).drop("link_points")
+    row = F.struct("reading_id", "speed", "polyline")
     pick = F.max_by if keep_last else F.min_by
-    kept = df.groupBy("link_id", "reading_time").agg(pick(row, F.col("reading_id")).alias("r"))
-    return kept.select("r.reading_id", "link_id", "reading_time", "r.speed", "r.link_points")
+    kept = numbered.groupBy("link_id", "reading_time").agg(pick(row, F.col("reading_id")).alias("r"))
+    kept = kept.select("r.reading_id", "link_id", "reading_time", "r.speed", "r.polyline")
+    return kept.join(polylines, "polyline").select("reading_id", "link_id", "reading_time", "speed", "link_points")
 
 
 def deduplicated_readings(raw: DataFrame) -> DataFrame:
@@ -214,12 +222,12 @@ def deduplicated_readings(raw: DataFrame) -> DataFrame:
     An aggregation with map-side partial results, so a hot link is spread over
     its many times and never gathered into one task.
     """
-    return _one_delivery_per_time(raw, keep_last=False)
+    return one_delivery_per_time(written(timed_readings(raw), "timed_readings"), keep_last=False)
 
 
 def latest_readings(raw: DataFrame) -> DataFrame:
     """One reading per (link, time): the last delivery, i.e. the greatest ``reading_id``."""
-    return _one_delivery_per_time(raw, keep_last=True)
+    return one_delivery_per_time(written(timed_readings(raw), "timed_readings"), keep_last=True)
 
 
 def late_readings(raw: DataFrame, lateness_seconds: int = 3600, block_rows: int = 1_000_000) -> DataFrame:

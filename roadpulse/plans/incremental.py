@@ -33,9 +33,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadpulse.config import ImpactSettings
+from roadpulse.llm.intermediates import written
 from roadpulse.operators.impact import levels_of, stack_levels
 from roadpulse.operators.incidents import INCIDENT_KEY, reports_in_period
-from roadpulse.operators.readings import latest_readings, prepare_readings, stored_in_period
+from roadpulse.operators.readings import one_delivery_per_time, prepare_readings, stored_in_period, timed_readings
 from roadpulse.operators.spatial import LinkGrid, grid_of_readings
 from roadpulse.plans.outputs import IMPACT_PARTITIONS, OPEN_FILE_BYTES, READING_PARTITIONS, open_partition_files, write_partitioned
 from roadpulse.session import materialize
@@ -294,22 +295,16 @@ def merge_latest_readings(batch_raw: DataFrame, table_path: str) -> None:
     not parse are left out.
     """
     spark = batch_raw.sparkSession
-    batch = latest_readings(batch_raw).withColumns(
-        {"year": F.year("reading_time"), "month": F.month("reading_time")}
-    )
-    batch = materialize(batch)
-    if batch.isEmpty():
+    month = {"year": F.year("reading_time"), "month": F.month("reading_time")}
+    rows = written(timed_readings(batch_raw), "timed_readings")
+    if rows.isEmpty():
         return
-    merged = batch
     finish_replacement(spark, table_path, READING_PARTITIONS)
     if table_exists(spark, table_path):
-        stored = spark.read.parquet(table_path)
-        months = batch.select(*READING_PARTITIONS).distinct()
-        both = stored.join(months, list(READING_PARTITIONS), "left_semi").unionByName(batch)
-        row = F.struct(*LATEST_COLUMNS)
-        keep = both.groupBy("link_id", "reading_time").agg(F.max_by(row, F.col("reading_id")).alias("r"))
-        merged = keep.select("r.*").withColumns({"year": F.year("reading_time"), "month": F.month("reading_time")})
-    replace_partitions(merged, table_path, READING_PARTITIONS)
+        months = rows.select(*[c.alias(name) for name, c in month.items()]).distinct()
+        stored = spark.read.parquet(table_path).join(F.broadcast(months), list(READING_PARTITIONS), "left_semi")
+        rows = stored.select(*LATEST_COLUMNS).unionByName(rows)
+    replace_partitions(one_delivery_per_time(rows, keep_last=True).withColumns(month), table_path, READING_PARTITIONS)
 
 
 def read_latest_readings(spark: SparkSession, table_path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import differences
 from roadpulse.operators.impact import impact_levels, stack_levels
-from roadpulse.operators.readings import latest_readings, prepare_readings
+from roadpulse.operators.readings import latest_readings, one_delivery_per_time, prepare_readings
 from roadpulse.plans import incremental
 from roadpulse.plans.incremental import (
     append_new_readings,
@@ -123,6 +124,18 @@ def test_impact_merges_read_the_feed_once(spark, data_dir, scratch):
     assert differences(_rows(spark.read.parquet(table), expected.columns), _rows(expected, expected.columns)) == []
 
 
+def test_latest_reading_is_found_without_shuffling_polylines(spark, capsys):
+    noon, one = dt.datetime(2020, 5, 1, 12), dt.datetime(2020, 5, 1, 13)
+    rows = [(1, "a", "1,2 3,4", noon, 5.0), (2, "a", None, noon, None), (3, "a", "1,2", one, 6.0), (3, "a", "1,2", one, 6.0)]
+    timed = spark.createDataFrame(rows, "reading_id long, link_id string, link_points string, reading_time timestamp, speed double")
+    latest = one_delivery_per_time(timed, keep_last=True)
+    assert sorted(map(tuple, latest.collect())) == [(2, "a", noon, None, None), (3, "a", one, 6.0, "1,2")]
+    capsys.readouterr()
+    latest.explain(mode="formatted")
+    picked = [line for line in capsys.readouterr().out.splitlines() if "max_by" in line]
+    assert picked and not any("link_points" in line for line in picked)
+
+
 def _stop_while_replacing(monkeypatch, keep):
     """Make the next replacement of partitions stop after those that ``keep`` selects, as a killed run would."""
     overwrite = incremental._overwrite_partitions
