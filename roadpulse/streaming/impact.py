@@ -3,9 +3,9 @@
 Both feeds run through one streaming query (their union), so each
 micro-batch sees the readings and reports that arrived together. A batch:
 
-1. lands its raw rows in partition ``batch_id=<id>`` of a readings and a
-   reports folder, replacing that partition, so a batch replayed after a
-   restart lands the same rows once;
+1. lands its rows, parsed, in partition ``batch_id=<id>`` of the landed table,
+   replacing that partition, so a batch replayed after a restart lands the same
+   rows once and no later batch parses them again;
 2. finds the incidents whose impact the batch can change:
    - incidents first reported in the batch;
    - incidents with a nearby link whose new readings fall inside the
@@ -32,32 +32,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
-from roadpulse.config import ImpactSettings
-from roadpulse.operators.impact import impact_levels, stack_levels, window_join
-from roadpulse.operators.incidents import INCIDENT_KEY, reports_in_period
-from roadpulse.operators.readings import readings_in_period
+from roadpulse.config import ImpactSettings, Period
+from roadpulse.operators.impact import levels_of, stack_levels, window_join
+from roadpulse.operators.incidents import INCIDENT_KEY, parsed_reports
+from roadpulse.operators.readings import in_period, timed_readings
 from roadpulse.operators.spatial import (
     LinkGrid,
     grid_bounds,
+    grid_of_readings,
     incident_cells,
     incident_link_pairs,
-    link_geometry,
-    link_grid,
     link_vertices,
 )
-from roadpulse.plans.incremental import finish_replacement, path_exists, replace_partitions, table_exists
+from roadpulse.plans.incremental import finish_replacement, path_exists, read_stored, replace_partitions, table_exists
 from roadpulse.plans.outputs import IMPACT_PARTITIONS
 from roadpulse.session import materialize
 from roadpulse.streaming.feeds import BATCH_COLUMN, _trigger
 
 KIND = "_feed"
 READING, REPORT = "reading", "report"
-READINGS_FOLDER, REPORTS_FOLDER, ORIGIN_FOLDER = "readings", "reports", "grid_origin"
+ROWS_FOLDER, ORIGIN_FOLDER = "rows", "grid_origin"
 ORIGIN_SCHEMA = "batch_id bigint, lat_min float, lon_min float"
 
 
-def tagged_feeds(readings: DataFrame, reports: DataFrame) -> DataFrame:
-    """One stream holding both feeds: a feed tag and each row as a struct of its own feed."""
+def tagged_feeds(readings: DataFrame, raw_reports: DataFrame) -> DataFrame:
+    """One stream holding parsed readings and the reports' incidents: a feed tag and each row as a struct of its own feed."""
+    reports = parsed_reports(raw_reports).select(*INCIDENT_KEY).dropna()
     reading_row = F.struct(*readings.columns)
     report_row = F.struct(*reports.columns)
     a = readings.select(
@@ -73,22 +73,22 @@ def tagged_feeds(readings: DataFrame, reports: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def _land(rows: DataFrame, path: str, batch_id: int) -> None:
+def land(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store a batch of ``tagged_feeds``, replacing what an earlier run of the same batch stored."""
     (
         rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
+        .partitionBy(BATCH_COLUMN, KIND)
         .parquet(path)
     )
 
 
-def _landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Every landed row of a feed with its ``batch_id``; empty before the first landing."""
-    full = StructType([*schema.fields]).add(BATCH_COLUMN, LongType())
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path)
+def landed(spark: SparkSession, path: str, schema: StructType, kind: str, period: Period) -> DataFrame:
+    """Every landed row of a feed inside the period, with its ``batch_id``; ``schema`` is that of ``tagged_feeds``."""
+    rows = read_stored(spark, path, StructType([*schema.fields]).add(BATCH_COLUMN, LongType()))
+    time = {READING: "reading_time", REPORT: "crash_timestamp"}[kind]
+    return rows.where(F.col(KIND) == kind).select(f"{kind}.*", BATCH_COLUMN).where(in_period(time, period))
 
 
 def _stored_origin(spark: SparkSession, work_path: str, batch_id: int):
@@ -109,28 +109,27 @@ def _store_origin(spark: SparkSession, work_path: str, batch_id: int, origin) ->
 def affected_incidents(
     new_readings: DataFrame,
     old_readings: DataFrame,
-    all_reports: DataFrame,
-    new_reports: DataFrame,
+    all_incidents: DataFrame,
+    new_incidents: DataFrame,
     grid: LinkGrid,
     settings: ImpactSettings = ImpactSettings(),
 ) -> DataFrame:
     """Distinct incident keys whose impact a batch of new readings and reports can change.
 
-    Assumes the grid corner did not move, so old cell ids stay valid.
+    All rows are parsed and inside the period. Assumes the grid corner did not
+    move, so old cell ids stay valid.
     """
     key = list(INCIDENT_KEY)
-    period = settings.period
-    incidents = reports_in_period(all_reports, period)
-    cells = incident_cells(incidents, grid, settings)
-    reported = reports_in_period(new_reports, period).select(*key)
+    cells = incident_cells(all_incidents, grid, settings)
+    reported = new_incidents.select(*key)
 
     pairs = incident_link_pairs(cells, grid.link_cells)
-    fresh = readings_in_period(new_readings, period).select("link_id", "reading_time")
+    fresh = new_readings.select("link_id", "reading_time")
     in_window = window_join(pairs, fresh, settings).select(*key)
 
-    def placed(raw: DataFrame) -> DataFrame:
-        located = LinkGrid(link_vertices(link_geometry(raw, period)), grid.origin, grid.grid)
-        return located.link_cells
+    def placed(readings: DataFrame) -> DataFrame:
+        geometry = readings.select("link_id", "link_points").distinct()
+        return LinkGrid(link_vertices(geometry), grid.origin, grid.grid).link_cells
 
     gained = placed(new_readings).join(placed(old_readings), ["link_id", "cell_id_500"], "left_anti")
     near_new_link = cells.join(gained.select("cell_id_500").distinct(), "cell_id_500", "left_semi").select(*key)
@@ -139,8 +138,7 @@ def affected_incidents(
 
 def refresh_incident_impact(
     work_path: str,
-    readings_schema: StructType,
-    reports_schema: StructType,
+    landed_schema: StructType,
     result_path: str,
     batch_id: int,
     spark: SparkSession,
@@ -151,11 +149,10 @@ def refresh_incident_impact(
     Returns True when every incident was rebuilt (first batch or a moved grid corner).
     """
     key = list(INCIDENT_KEY)
-    readings = _landed(spark, os.path.join(work_path, READINGS_FOLDER), readings_schema)
-    reports = _landed(spark, os.path.join(work_path, REPORTS_FOLDER), reports_schema)
+    rows_path = os.path.join(work_path, ROWS_FOLDER)
+    readings, reports = (landed(spark, rows_path, landed_schema, kind, settings.period) for kind in (READING, REPORT))
     all_readings = readings.drop(BATCH_COLUMN)
-    all_reports = reports.drop(BATCH_COLUMN)
-    grid = link_grid(all_readings, settings)
+    grid = grid_of_readings(all_readings, settings)
     corner = grid_bounds(grid.vertices).first()
     origin = (corner["lat_min"], corner["lon_min"])
     previous = _stored_origin(spark, work_path, batch_id)
@@ -163,20 +160,20 @@ def refresh_incident_impact(
     rebuild = previous is None or previous != origin or not table_exists(spark, result_path)
 
     if rebuild:
-        touched = reports_in_period(all_reports, settings.period).select(*key).distinct()
+        touched = reports.select(*key).distinct()
     else:
         current = F.col(BATCH_COLUMN) == batch_id
         touched = affected_incidents(
             readings.where(current).drop(BATCH_COLUMN),
             readings.where(~current).drop(BATCH_COLUMN),
-            all_reports,
+            reports.drop(BATCH_COLUMN),
             reports.where(current).drop(BATCH_COLUMN),
             grid,
             settings,
         )
     touched = materialize(touched)
     if rebuild or not touched.isEmpty():
-        rows = stack_levels(impact_levels(all_readings, None, settings, reports=touched), settings)
+        rows = stack_levels(levels_of(all_readings, touched, settings, grid), settings)
         if rebuild:
             # Years without a row left must go too, so the whole table is replaced.
             writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -202,21 +199,15 @@ def start_incident_impact(
 ) -> StreamingQuery:
     """Keep the impact table at ``result_path`` current as both streams deliver rows.
 
-    ``work_path`` holds the landed rows of both feeds; ``checkpoint_path`` the
+    ``work_path`` holds the landed rows of both feeds, parsed; ``checkpoint_path`` the
     stream's offsets. The result has the rows of the batch impact analysis,
     partitioned by crash year.
     """
-    readings_path = os.path.join(work_path, READINGS_FOLDER)
-    reports_path = os.path.join(work_path, REPORTS_FOLDER)
-    readings_schema, reports_schema = readings.schema, reports.schema
+    stream = tagged_feeds(timed_readings(readings), reports)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = materialize(batch)
-        _land(batch.where(F.col(KIND) == READING).select(f"{READING}.*"), readings_path, batch_id)
-        _land(batch.where(F.col(KIND) == REPORT).select(f"{REPORT}.*"), reports_path, batch_id)
-        refresh_incident_impact(work_path, readings_schema, reports_schema, result_path, batch_id, spark, settings)
+        land(batch, os.path.join(work_path, ROWS_FOLDER), batch_id)
+        refresh_incident_impact(work_path, stream.schema, result_path, batch_id, batch.sparkSession, settings)
 
-    stream = tagged_feeds(readings, reports)
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
     return _trigger(writer, available_now, interval).start()

@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from compare import differences
+from roadpulse.config import Period
 from roadpulse.operators.impact import IMPACT_COLUMNS, incident_impact
 from roadpulse.sources.tables import collision_reports, speed_readings
 from roadpulse.streaming import feeds
-from roadpulse.streaming.impact import ORIGIN_FOLDER, start_incident_impact
+from roadpulse.streaming.impact import ORIGIN_FOLDER, READING, REPORT, land, landed, start_incident_impact, tagged_feeds
+
+
+def test_replayed_batch_lands_parsed_rows_once(spark, scratch):
+    noon = dt.datetime(2020, 5, 1, 12)
+    readings = spark.createDataFrame([(1, "a", "1,2", noon, 5.0)], "reading_id long, link_id string, link_points string, reading_time timestamp, speed double")
+    fields = "collision_id long, crash_date string, crash_time string, latitude string, longitude string"
+    reports = spark.createDataFrame([(1, "5/1/2020", "12:00", "1.5", "2.5"), (2, "5/1/2020", "12:00", "", "2.5")], fields)
+    feeds_of_batch = tagged_feeds(readings, reports)
+    for _ in range(2):
+        land(feeds_of_batch, scratch, 7)
+    found = [landed(spark, scratch, feeds_of_batch.schema, kind, Period()).collect() for kind in (READING, REPORT)]
+    assert [[tuple(row) for row in rows] for rows in found] == [[(1, "a", "1,2", noon, 5.0, 7)], [(noon, 1.5, 2.5, 7)]]
 
 
 def _deliver(parts, landing):
