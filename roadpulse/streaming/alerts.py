@@ -1,11 +1,11 @@
 """Alerts for traffic that slows down near a fresh incident, raised while both feeds stream in.
 
-Readings and incidents meet in a stream-to-stream join on (link, time bucket),
-the same join as in the batch analysis. Spark keeps both sides as streaming
-state, so a match comes out once, whichever side arrives first, and no batch
-reads earlier readings again. Since rows of any age still count, the state has
-no watermark and grows with the feeds; use a state store that keeps it on disk
-(``spark.sql.streaming.stateStore.providerClass``) for long runs.
+Both feeds run through one streaming query. Each batch lands its rows, parsed,
+under its own ``batch_id`` and joins its readings with all incidents and its new
+incidents with earlier readings, so a match comes out once, whichever side
+arrives first. Rows of any age still count. Of the earlier readings only those
+around the new incidents are read: landed files follow the feed's order, so the
+time range leaves most of them out.
 
 Each batch stores its matches under the month of the crash and its own
 ``batch_id``, then judges the incidents and links it touched again from their
@@ -17,23 +17,28 @@ is lost or repeated. The latest row of each incident and link counts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.config import ImpactSettings
 from roadpulse.operators.impact import reading_matches
-from roadpulse.operators.incidents import INCIDENT_KEY, reports_in_period
-from roadpulse.operators.readings import readings_in_period
+from roadpulse.operators.incidents import INCIDENT_KEY
+from roadpulse.operators.readings import timed_readings
 from roadpulse.operators.spatial import LinkGrid, grid_bounds, incident_cells, incident_link_pairs
 from roadpulse.plans.incremental import read_stored
 from roadpulse.session import materialize
 from roadpulse.streaming.feeds import BATCH_COLUMN, _trigger
+from roadpulse.streaming.impact import READING, REPORT, land, landed, tagged_feeds
 
 SHARE = 0.5
 BEFORE = "speed_15min_before"
 PAIR = (*INCIDENT_KEY, "link_id")
 MONTH = "crash_month"
+#: Folder of the matches table that holds the landed rows of both feeds.
+LANDED_FOLDER = "_landed"
 
 _PAIR_SCHEMA = "crash_timestamp timestamp, latitude float, longitude float, link_id string"
 MATCH_SCHEMA = f"{_PAIR_SCHEMA}, reading_time timestamp, minutes_offset double, speed double, {MONTH} int, {BATCH_COLUMN} bigint"
@@ -61,7 +66,8 @@ def slowdown_alerts(matches: DataFrame, share: float = SHARE, settings: ImpactSe
 
 
 def _store(rows: DataFrame, path: str, *partitions: str) -> None:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+    gathered = rows.hint("rebalance", *[F.col(name) for name in partitions])
+    gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
 
 def raise_alerts(
@@ -85,6 +91,28 @@ def raise_alerts(
         _store(judged_pairs(of_touched, share, settings).withColumn(BATCH_COLUMN, batch), alerts_path, BATCH_COLUMN)
 
 
+def new_matches(
+    readings: DataFrame,
+    incidents: DataFrame,
+    batch_id: int,
+    network: LinkGrid,
+    link_cells: DataFrame,
+    settings: ImpactSettings = ImpactSettings(),
+) -> DataFrame:
+    """Readings near incidents that no earlier batch could match, from the landed rows of both feeds."""
+    new, earlier = F.col(BATCH_COLUMN) == batch_id, F.col(BATCH_COLUMN) < batch_id
+    first_seen = incidents.where(new | earlier).groupBy(*INCIDENT_KEY).agg(F.min(BATCH_COLUMN).alias(BATCH_COLUMN))
+    pairs = incident_link_pairs(incident_cells(first_seen, network, settings), link_cells)
+    pairs = materialize(pairs.join(first_seen, [*INCIDENT_KEY]))
+    matches = reading_matches(pairs.drop(BATCH_COLUMN), readings.where(new), settings)
+    fresh = pairs.where(new).drop(BATCH_COLUMN)
+    start, end = fresh.agg(F.min("window_start"), F.max("window_end")).first()
+    if start is None:
+        return matches
+    around = readings.where(earlier & F.col("reading_time").between(start, end))
+    return matches.unionByName(reading_matches(fresh, around, settings))
+
+
 def current_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
     """The alerts that hold after the batches so far."""
     found = F.struct(BEFORE, "alert_time", "alert_speed")
@@ -108,12 +136,13 @@ def start_slowdown_alerts(
     corner = grid_bounds(network.vertices).first()
     origin = F.struct(*(F.lit(corner[name]).cast("float").alias(name) for name in ("lat_min", "lon_min")))
     fixed = LinkGrid(network.vertices, origin, network.grid)
-    cells = incident_cells(reports_in_period(reports, settings.period), fixed, settings)
-    pairs = incident_link_pairs(cells, materialize(fixed.link_cells))
-    matches = reading_matches(pairs, readings_in_period(readings, settings.period), settings)
+    link_cells = materialize(fixed.link_cells)
+    stream, landed_path = tagged_feeds(timed_readings(readings).drop("link_points"), reports), os.path.join(matches_path, LANDED_FOLDER)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        raise_alerts(batch, batch_id, matches_path, alerts_path, share, settings)
+        land(batch, landed_path, batch_id)
+        known = [landed(batch.sparkSession, landed_path, stream.schema, kind, settings.period) for kind in (READING, REPORT)]
+        raise_alerts(new_matches(*known, batch_id, fixed, link_cells, settings), batch_id, matches_path, alerts_path, share, settings)
 
-    writer = matches.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
     return _trigger(writer, available_now, interval).start()

@@ -58,3 +58,16 @@ def test_streams_cut_into_deliveries_equal_the_batch_analysis(spark, data_dir, s
     got = [tuple(r) for r in alerts.current_alerts(spark, raised).collect()]
     expected = [tuple(r) for r in alerts.slowdown_alerts(impact_levels(readings, reports).matches, share=0.9).collect()]
     assert got and differences(got, expected) == []
+
+
+def test_repeated_reports_match_once_and_no_row_stays_in_streaming_state(spark, data_dir, scratch):
+    tables = os.path.join(data_dir, "sf0.001")
+    readings, reports = speed_readings(spark, tables), collision_reports(spark, tables)
+    matches, raised, checkpoint = (os.path.join(scratch, name) for name in ("matches", "alerts", "checkpoint"))
+    for part in (0, 1):
+        readings.where(f"reading_id % 2 = {part}").write.parquet(os.path.join(scratch, "readings", f"delivery-{part}"))
+        reports.write.parquet(os.path.join(scratch, "reports", f"delivery-{part}"))
+        streams = [feeds.feed_stream(spark, os.path.join(scratch, name, "delivery-*"), df.schema) for name, df in (("readings", readings), ("reports", reports))]
+        alerts.start_slowdown_alerts(*streams, link_grid(readings), matches, raised, checkpoint).awaitTermination()
+    assert spark.read.parquet(matches).count() == impact_levels(readings, reports).matches.count() > 0
+    assert not os.path.exists(os.path.join(checkpoint, "state"))
