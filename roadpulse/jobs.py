@@ -291,23 +291,30 @@ def publish_impact_versions(spark: SparkSession, tables_dir: str, periods: tuple
     return read_all_versions(spark, path).select("version", *IMPACT_OUTPUT_COLUMNS)
 
 
+def _stored_levels(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, impact.ImpactLevels]:
+    """The period's readings, parsed and written once, and the levels built from them."""
+    stored = readings.stored_in_period(speed_readings(spark, tables_dir))
+    return stored, impact.levels_of(stored, incidents.reports_in_period(collision_reports(spark, tables_dir)))
+
+
 def link_speed_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    levels = _levels(spark, tables_dir)
-    return baseline.link_speed_baseline(readings_in_period(spark, tables_dir), levels.matches)
+    stored, levels = _stored_levels(spark, tables_dir)
+    return baseline.link_speed_baseline(stored, levels.matches)
 
 
 def slowdown_against_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    levels = _levels(spark, tables_dir)
-    return baseline.slowdown_against_baseline(readings_in_period(spark, tables_dir), levels.matches)
+    stored, levels = _stored_levels(spark, tables_dir)
+    return baseline.slowdown_against_baseline(stored, levels.matches)
 
 
 def impact_recovery_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    levels = _levels(spark, tables_dir)
-    return baseline.impact_recovery_curve(readings_in_period(spark, tables_dir), levels.matches)
+    stored, levels = _stored_levels(spark, tables_dir)
+    return baseline.impact_recovery_curve(stored, levels.matches)
 
 
 def forecast_speed_after_incident(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forecast.forecast_speed_after_incident(_levels(spark, tables_dir), readings_in_period(spark, tables_dir))
+    stored, levels = _stored_levels(spark, tables_dir)
+    return forecast.forecast_speed_after_incident(levels, stored)
 
 
 def impact_square_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
