@@ -72,7 +72,7 @@ def distinct_runs(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """
     split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     runs, starts = split.flatten().dictionary_encode(), split.offsets.to_numpy()
-    return runs.dictionary.to_pylist(), runs.indices.to_numpy(), starts - starts[0]
+    return runs.dictionary.to_numpy(zero_copy_only=False).tolist(), runs.indices.to_numpy(), starts - starts[0]
 
 
 @dataclass

@@ -122,6 +122,41 @@ def test_token_files_read_back(docs, rows, vocabulary_path):
         start += len(ids)
 
 
+class _Counted:
+    """A tokenizer that counts the strings it is asked to encode."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.model, self.asked = tokenizer, self, 0
+
+    def encode_batch_fast(self, texts, **options):
+        self.asked += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+    def tokenize(self, word):
+        self.asked += 1
+        return self.tokenizer.model.tokenize(word)
+
+
+def test_token_files_merge_a_word_once_whatever_marks_it_has(vocabulary_path):
+    encoder = token_files._Encoder(word_pieces.read_vocabulary(vocabulary_path))
+    encoder.tokenizer = counted = _Counted(encoder.tokenizer)
+    words, marks = ["river", "\u00e9t\u00e9", "stra\u00dfe", "boats"], ["", ",", ".", "!", "?", ";", ":", ")"]
+    runs = [form + mark for word in words for form in (word, word.capitalize(), word.upper()) for mark in marks]
+    encoder.encode(pa.array([" ".join(runs)]))
+    assert counted.asked <= len(words) + len(marks) + 1
+
+
+def test_token_files_split_runs_as_the_tokenizer_does(vocabulary_path):
+    """The runs are made up for the test: every mix of letters, marks and digits, some beyond the plain ones."""
+    tokenizer, pick = Tokenizer.from_file(vocabulary_path), random.Random(5)
+    letters = [chr(c) for c in range(33, 0x180)] + ["\u0301", "\u0331", "\u00a0", "\u03a3", "\u4e2d", "\u2019", "<|endoftext|>"]
+    parts = letters + ["'s", "'LL", "'t", "'", "S"] * 20
+    texts = ["", *letters, *("".join(pick.choices(parts, k=pick.randint(2, 9))) for _ in range(5000)), ""]
+    ids, ends = token_files._Encoder(word_pieces.read_vocabulary(vocabulary_path)).encode(pa.array(texts))
+    for text, start, end in zip(texts, [0, *ends], ends):
+        assert ids[start:end].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 @pytest.mark.parametrize("width", [1, 7, 16, 17, 31])
 def test_packing_round_trip(width):
     ids = np.random.default_rng(width).integers(0, 1 << width, 1000).astype(np.uint32)
